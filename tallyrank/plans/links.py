@@ -323,3 +323,13 @@ def snapshot_in_degree(snapshot: DataFrame) -> DataFrame:
 def latest_snapshot_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-degree of every page when each crawled page contributes only its latest crawl."""
     return snapshot_in_degree(link_snapshot(spark, tables_dir))
+
+
+def top_popular_pages_compat(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Top pages with the original tie order: from in-degree 128 up, the smaller id wins a tie."""
+    return top_popular_pages(spark, tables_dir, n, compat=True)
+
+
+def popularity_league_compat(spark: SparkSession, tables_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    """League ranks as the original program printed them (rank 1 shown as 0, ranks above D dropped)."""
+    return popularity_league(spark, tables_dir, league, compat=True)

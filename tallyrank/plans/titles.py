@@ -252,3 +252,8 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir
     """Write the quarantined rows as Parquet, then return the per-class profile."""
     title_line_quarantine(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_dir)
     return title_lines_validate(spark, tables_dir)
+
+
+def top_title_words_compat(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Top words with the original tie order: from count 128 up, the smaller word wins a tie."""
+    return top_title_words(spark, tables_dir, n, compat=True)

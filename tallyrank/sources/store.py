@@ -13,6 +13,7 @@ batch's rows, which keeps every version readable on its own.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,3 +93,19 @@ class BatchLog:
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
         paths.write_marker(self.spark, f"{self.root}/_commits/{batch}", str(batch))
         return True
+
+
+def committed_output(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Path of a complete output under ``root``, writing it first when none is committed.
+
+    Each attempt writes into its own new folder; the file ``_COMMITTED`` names the
+    attempt that finished. A stopped attempt is never named, so it is never read;
+    a later call writes a fresh attempt beside it.
+    """
+    marker = f"{root.rstrip('/')}/_COMMITTED"
+    if paths.exists(spark, marker):
+        return f"{root.rstrip('/')}/{paths.read_marker(spark, marker).strip()}"
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write(f"{root.rstrip('/')}/{attempt}")
+    paths.write_marker(spark, marker, attempt)
+    return f"{root.rstrip('/')}/{attempt}"
