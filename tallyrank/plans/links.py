@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.league import entry_page
 from tallyrank.operators import graph, ranking
 from tallyrank.operators.joins import broadcast_if_bounded
-from tallyrank.sources import tables, text_files
+from tallyrank.sources import paths, tables, text_files
 
 DEFAULT_LEAGUE = "tiny"
 
@@ -48,13 +48,24 @@ def write_with_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir:
     link_quarantine(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_dir)
 
 
+def quarantine_link_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Set rejected lines aside in a quarantine table and return that table."""
+    quarantine_dir = quarantine_dir or paths.fresh_dir(spark, "link_quarantine")
+    write_with_quarantine(spark, tables_dir, quarantine_dir)
+    return spark.read.parquet(quarantine_dir)
+
+
 def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages nobody links to: ``page_id``."""
     return page_in_degree(spark, tables_dir).where(F.col("cnt") == 0).select("page_id")
 
 
-def write_orphan_pages(spark: SparkSession, tables_dir: str, out_dir: str, quarantine_dir: str) -> DataFrame:
+def write_orphan_pages(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
     """Quarantine invalid lines, then write orphan ids one per line, ascending within each file."""
+    out_dir = out_dir or paths.fresh_dir(spark, "orphan_pages")
+    quarantine_dir = quarantine_dir or f"{out_dir}_quarantine"
     write_with_quarantine(spark, tables_dir, quarantine_dir)
     text_files.write_keys(orphan_pages(spark, tables_dir), out_dir, "page_id")
     return text_files.read_keys(spark, out_dir, "page_id")
@@ -67,9 +78,11 @@ def top_popular_pages(spark: SparkSession, tables_dir: str, n: int = 10, compat:
 
 
 def write_top_popular_pages(
-    spark: SparkSession, tables_dir: str, out_dir: str, quarantine_dir: str, n: int = 10
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None, n: int = 10
 ) -> DataFrame:
     """Quarantine invalid lines, then write ``page_id<TAB>cnt`` lines in ascending count order."""
+    out_dir = out_dir or paths.fresh_dir(spark, "top_popular_pages")
+    quarantine_dir = quarantine_dir or f"{out_dir}_quarantine"
     ranking.check_n(n)
     write_with_quarantine(spark, tables_dir, quarantine_dir)
     top = top_popular_pages(spark, tables_dir, n)
@@ -110,8 +123,11 @@ def popularity_league(spark: SparkSession, tables_dir: str, league: str = DEFAUL
     return ranked.select("page_id", F.col("rank").cast("bigint"))
 
 
-def write_popularity_league(spark: SparkSession, tables_dir: str, out_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def write_popularity_league(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, league: str = DEFAULT_LEAGUE
+) -> DataFrame:
     """Write ``page_id<TAB>rank`` lines in ascending rank, then page id."""
+    out_dir = out_dir or paths.fresh_dir(spark, "popularity_league")
     ranks = popularity_league(spark, tables_dir, league)
     text_files.write_ordered_pairs(ranks, out_dir, "page_id", "rank", ["rank", "page_id"])
     return text_files.read_pairs(spark, out_dir, "page_id", "rank", key_type="bigint")

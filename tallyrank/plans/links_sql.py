@@ -23,7 +23,7 @@ parsed AS (
          list_transform(f[2:], lambda x: CAST(x AS BIGINT)) AS targets
   FROM checked WHERE reason IS NULL
 ),
-pairs AS (SELECT line_id, fetched_at, page_id, unnest(targets) AS target_id FROM parsed),
+pairs AS (SELECT line_id, fetched_at, ingested_at, page_id, unnest(targets) AS target_id FROM parsed),
 expanded AS (
   SELECT page_id, 0 AS weight FROM parsed UNION ALL SELECT target_id, 1 FROM pairs
 ),
@@ -150,3 +150,11 @@ SELECT page_id, targets, fetched_at, line_id FROM win"""
 LATEST_SNAPSHOT_IN_DEGREE_SQL = f"""WITH {_PARSED}, {_WINNERS},
 wx AS (SELECT page_id, 0 AS w FROM win UNION ALL SELECT unnest(targets), 1 FROM win)
 SELECT page_id, sum(w)::BIGINT AS cnt FROM wx GROUP BY page_id"""
+
+WINDOWED_IN_DEGREE_DAILY_SQL = f"""WITH {_PARSED}
+SELECT CAST(fetched_at AS DATE) AS day, target_id AS page_id, count(*)::BIGINT AS cnt
+FROM pairs WHERE fetched_at IS NOT NULL AND ingested_at - fetched_at <= INTERVAL 21 DAY
+GROUP BY 1, 2"""
+
+LINK_STREAM_INGEST_SQL = f"""WITH {_PARSED}
+SELECT DISTINCT line_id, page_id, targets, fetched_at FROM parsed"""

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import graph, ranking, tokens
 from tallyrank.plans import links, titles
-from tallyrank.sources import tables, text_files
+from tallyrank.sources import paths, tables, text_files
 from tallyrank.sources.store import BatchLog, VersionedTable, committed_output
 
 # ---------------------------------------------------------------- two stages
 
 
-def top_title_words_resume(spark: SparkSession, tables_dir: str, work_dir: str, n: int = 10) -> DataFrame:
+def top_title_words_resume(spark: SparkSession, tables_dir: str, work_dir: str | None = None, n: int = 10) -> DataFrame:
     """Top ``n`` words in two stages: all counts saved as text, then the top read from the saved file."""
+    work_dir = work_dir or paths.fresh_dir(spark, "top_title_words_resume")
     ranking.check_n(n)
     saved = committed_output(
         spark,
@@ -34,8 +35,9 @@ def top_title_words_resume(spark: SparkSession, tables_dir: str, work_dir: str,
     return ranking.top_n(tokens.drop_empty(counts), n, "word")
 
 
-def top_popular_pages_resume(spark: SparkSession, tables_dir: str, work_dir: str, n: int = 10) -> DataFrame:
+def top_popular_pages_resume(spark: SparkSession, tables_dir: str, work_dir: str | None = None, n: int = 10) -> DataFrame:
     """Top ``n`` pages in two stages: all in-degrees saved as text, then the top read from them."""
+    work_dir = work_dir or paths.fresh_dir(spark, "top_popular_pages_resume")
     ranking.check_n(n)
     saved = committed_output(
         spark,
@@ -49,15 +51,17 @@ def top_popular_pages_resume(spark: SparkSession, tables_dir: str, work_dir: str
 # ---------------------------------------------------------------- round trips
 
 
-def word_counts_round_trip(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+def word_counts_round_trip(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Title word counts written as ``word<TAB>cnt`` lines and read back."""
+    work_dir = work_dir or paths.fresh_dir(spark, "word_counts_round_trip")
     path = f"{work_dir}/word_counts_text"
     text_files.write_pairs(titles.title_word_count(spark, tables_dir), path, "word", "cnt", sort_within="word")
     return text_files.read_pairs(spark, path, "word", "cnt")
 
 
-def in_degree_round_trip(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+def in_degree_round_trip(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Page in-degrees written as ``page_id<TAB>cnt`` lines and read back as 64-bit integers."""
+    work_dir = work_dir or paths.fresh_dir(spark, "in_degree_round_trip")
     path = f"{work_dir}/in_degree_text"
     text_files.write_pairs(links.page_in_degree(spark, tables_dir), path, "page_id", "cnt", sort_within="page_id")
     return text_files.read_pairs(spark, path, "page_id", "cnt", key_type="bigint")
@@ -111,9 +115,10 @@ def _add_counts(keys: list[str], delta: DataFrame) -> Callable[[DataFrame], Data
 
 
 def incremental_word_count_merge(
-    spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """A stored word-count table kept current by merging newly arrived days; returns the stored table."""
+    work_dir = work_dir or paths.fresh_dir(spark, "incremental_word_count_merge")
     store = VersionedTable(spark, f"{work_dir}/word_counts", "word string, cnt bigint")
     lines = tables.title_lines(spark, tables_dir)
     stops = titles._stops(spark, tables_dir)
@@ -127,9 +132,10 @@ def incremental_word_count_merge(
 
 
 def incremental_in_degree_merge(
-    spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """A stored in-degree table kept current by merging newly arrived days; returns the stored table."""
+    work_dir = work_dir or paths.fresh_dir(spark, "incremental_in_degree_merge")
     store = VersionedTable(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint")
     lines = tables.link_lines(spark, tables_dir)
 
@@ -144,13 +150,14 @@ SNAPSHOT_SCHEMA = "page_id bigint, targets array<bigint>, fetched_at timestamp_n
 
 
 def link_snapshot_upsert(
-    spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Current out-links per crawled page, merged one arrival day at a time.
 
     A later crawl replaces an earlier one; a late-arriving older crawl never does,
     because each merge keeps the newest crawl of the stored and arriving rows.
     """
+    work_dir = work_dir or paths.fresh_dir(spark, "link_snapshot_upsert")
     store = VersionedTable(spark, f"{work_dir}/snapshot", SNAPSHOT_SCHEMA)
     lines = tables.link_lines(spark, tables_dir)
 
@@ -169,7 +176,7 @@ TITLE_SCHEMA = (
 
 
 def title_ingest_restart(
-    spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Load title lines into a clean table once per line id, one arrival day at a time.
 
@@ -177,6 +184,7 @@ def title_ingest_restart(
     is committed after its rows are written, and committed days are skipped on
     restart.
     """
+    work_dir = work_dir or paths.fresh_dir(spark, "title_ingest_restart")
     log = BatchLog(spark, f"{work_dir}/title_lines", TITLE_SCHEMA)
     lines = tables.title_lines(spark, tables_dir).select(*tables.TITLE_COLUMNS)
 

@@ -16,7 +16,7 @@ from tallyrank.functions.stats import integer_stats
 from tallyrank.functions.text import STANDARD_DELIMITERS, only_delimiters
 from tallyrank.operators import ranking, tokens
 from tallyrank.operators.joins import broadcast_if_bounded
-from tallyrank.sources import tables, text_files
+from tallyrank.sources import paths, tables, text_files
 
 # Delimiter sets beyond this count are refused: each set adds one pass over the titles.
 MAX_DELIMITER_SETS = 64
@@ -50,11 +50,12 @@ def title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(spark, tables_dir, drop_empty=False)
 
 
-def write_title_word_count(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def write_title_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``word<TAB>cnt`` lines sorted by word within each file; refuses an existing folder.
 
     Returns the counts read back from what was written.
     """
+    out_dir = out_dir or paths.fresh_dir(spark, "title_word_count")
     text_files.write_pairs(title_word_count(spark, tables_dir), out_dir, "word", "cnt", sort_within="word")
     return text_files.read_pairs(spark, out_dir, "word", "cnt")
 
@@ -66,9 +67,10 @@ def top_title_words(spark: SparkSession, tables_dir: str, n: int = 10, compat: b
 
 
 def write_top_title_words(
-    spark: SparkSession, tables_dir: str, out_dir: str, n: int = 10, compat: bool = False
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10, compat: bool = False
 ) -> DataFrame:
     """Write the top words as ``word<TAB>cnt`` lines in ascending count order (one file)."""
+    out_dir = out_dir or paths.fresh_dir(spark, "top_title_words")
     top = top_title_words(spark, tables_dir, n, compat)
     text_files.write_ordered_pairs(top, out_dir, "word", "cnt", ["cnt", "word"])
     return text_files.read_pairs(spark, out_dir, "word", "cnt")
@@ -79,8 +81,11 @@ def top_title_word_stats(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     return integer_stats(top_title_words(spark, tables_dir, n)).select("stat", "value")
 
 
-def write_top_title_word_stats(spark: SparkSession, tables_dir: str, out_dir: str, n: int = 10) -> DataFrame:
+def write_top_title_word_stats(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10
+) -> DataFrame:
     """Write ``stat<TAB>value`` lines in the order Mean, Sum, Min, Max, Var."""
+    out_dir = out_dir or paths.fresh_dir(spark, "top_title_word_stats")
     stats = integer_stats(top_title_words(spark, tables_dir, n))
     text_files.write_ordered_pairs(stats, out_dir, "stat", "value", ["ord"])
     return text_files.read_pairs(spark, out_dir, "stat", "value")
@@ -248,8 +253,9 @@ def title_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.select("line_id", F.explode("issues").alias("issue"))
 
 
-def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
+def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write the quarantined rows as Parquet, then return the per-class profile."""
+    quarantine_dir = quarantine_dir or paths.fresh_dir(spark, "title_line_quarantine")
     title_line_quarantine(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_dir)
     return title_lines_validate(spark, tables_dir)
 

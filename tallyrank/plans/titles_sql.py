@@ -17,13 +17,13 @@ _LOWER = (
 # One row per token: line_id, published_at, pos, word (before stop-word removal).
 _TOKENS = f"""
 split_lines AS (
-  SELECT line_id, published_at, line,
+  SELECT line_id, published_at, ingested_at, line,
          CASE WHEN line <> '' AND regexp_replace(line, '{_CLASS}+$', '') = '' THEN []::VARCHAR[]
               ELSE string_split_regex(regexp_replace(line, '{_CLASS}+$', ''), '{_CLASS}') END AS pieces
   FROM title_lines WHERE line IS NOT NULL
 ),
 tokens AS (
-  SELECT line_id, published_at, pos - 1 AS pos, {_LOWER.format(x='pieces[pos]')} AS word
+  SELECT line_id, published_at, ingested_at, pos - 1 AS pos, {_LOWER.format(x='pieces[pos]')} AS word
   FROM (SELECT *, generate_subscripts(pieces, 1) AS pos FROM split_lines)
 ),
 stops AS (SELECT DISTINCT word FROM stopwords WHERE word IS NOT NULL AND word <> ''),
@@ -126,3 +126,25 @@ SELECT 'null_line' AS issue, null_line::BIGINT AS rows FROM a UNION ALL
 SELECT 'empty_line', empty_line FROM a UNION ALL SELECT 'no_words', no_words FROM a UNION ALL
 SELECT 'has_cr', has_cr FROM a UNION ALL SELECT 'edge_space', edge_space FROM a UNION ALL
 SELECT 'long_line', long_line FROM a UNION ALL SELECT 'redelivered', redelivered FROM a"""
+
+_ON_TIME = "published_at IS NOT NULL AND ingested_at - published_at <= INTERVAL 21 DAY"
+
+WINDOWED_WORD_COUNT_HOURLY_SQL = f"""WITH {_TOKENS}
+SELECT date_trunc('hour', published_at) AS window_start, word, count(*)::BIGINT AS cnt
+FROM kept_words WHERE {_ON_TIME} GROUP BY 1, 2"""
+
+SLIDING_TRENDING_WORDS_SQL = f"""WITH {_TOKENS},
+w AS (SELECT date_trunc('hour', published_at) - to_hours(k) AS window_start, word
+      FROM kept_words, range(0, 24) r(k) WHERE {_ON_TIME}),
+c AS (SELECT window_start, word, count(*)::BIGINT AS cnt FROM w GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, encode(word) DESC)::INTEGER AS rank FROM c)
+SELECT window_start, word, cnt, rank FROM r WHERE rank <= 5"""
+
+LATE_ARRIVAL_REPORT_SQL = """WITH d AS (
+  SELECT 'title_lines' AS source, published_at AS ev, ingested_at FROM title_lines WHERE published_at IS NOT NULL
+  UNION ALL
+  SELECT 'link_lines', fetched_at, ingested_at FROM link_lines WHERE fetched_at IS NOT NULL)
+SELECT source, CAST(ev AS DATE) AS day, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE ingested_at - ev > INTERVAL 1 HOUR)::BIGINT AS late_rows,
+       floor(max(epoch_us(ingested_at) - epoch_us(ev)) / 1000000)::BIGINT AS max_delay_s
+FROM d GROUP BY 1, 2"""
