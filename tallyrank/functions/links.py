@@ -22,6 +22,12 @@ _BAD_TARGET = r"[^0-9+\- ]|[0-9+\-][+\-]|[+\-](?: |\z)"
 # Only a run of 19 or more digits can leave the 64-bit range.
 _LONG_DIGIT_RUN = r"[0-9]{19}"
 
+# One pass that finds every line that might be invalid: a leading or doubled space,
+# a digit run long enough to overflow, a target field with a character other than
+# digits and signs, or a misplaced sign. Lines it does not match need only the
+# source-field check; lines it matches get the full check below.
+_MAYBE_INVALID = r"\A | {2}|[0-9]{19}| [^ ]*?[^0-9+\- ]|[0-9+\-][+\-]|[+\-](?: |\z)"
+
 REASONS = ("null", "blank", "empty_field", "bad_source", "bad_target")
 
 
@@ -69,6 +75,16 @@ def reject_reason(line: Column, trimmed: Column | None = None, fields: Column |
     )
 
 
+def is_valid(line: Column, trimmed: Column, fields: Column) -> Column:
+    """True for a valid line; one regular-expression pass decides for nearly all lines."""
+    src = F.replace(F.element_at(fields, 1), F.lit(":"), F.lit(""))
+    return (
+        F.when(line.isNull() | (trimmed == ""), F.lit(False))
+        .when(~trimmed.rlike(_MAYBE_INVALID), is_int64_text(src))
+        .otherwise(reject_reason(line, trimmed, fields).isNull())
+    )
+
+
 def source_of(fields: Column) -> Column:
     """Source page id from the fields of a valid line."""
     return F.replace(F.element_at(fields, 1), F.lit(":"), F.lit("")).cast("bigint")

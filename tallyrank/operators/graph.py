@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.functions import links as links_fn
 from tallyrank.functions.links import reject_reason, source_of, targets_of, trimmed_line
 
 
@@ -25,7 +26,7 @@ def _reason(split: DataFrame):
 def valid_fields(lines: DataFrame, keep: Sequence[str] = (), line_col: str = "line") -> DataFrame:
     """Valid rows as ``keep...`` and ``_f``, the fields of the line."""
     split = _split_once(lines, keep, line_col)
-    return split.where(_reason(split).isNull()).select(*keep, "_f")
+    return split.where(links_fn.is_valid(F.col("_line"), F.col("_t"), F.col("_f"))).select(*keep, "_f")
 
 
 def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "line")) -> DataFrame:
@@ -74,7 +75,8 @@ def link_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def is_valid(line: Column) -> Column:
-    return reject_reason(line).isNull()
+    t = trimmed_line(line)
+    return links_fn.is_valid(line, t, F.split(t, " ", -1))
 
 
 def in_degree(expanded: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
