@@ -24,7 +24,8 @@ LATENESS_LIMIT = "INTERVAL 21 DAYS"
 WATERMARK_DELAY = "22 days"
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_instant(wall_clock: Column) -> Column:
@@ -32,13 +33,13 @@ def utc_instant(wall_clock: Column) -> Column:
 
     Watermarks need instants; windows over instants still align to UTC hours and days.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall_clock))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
 def utc_wall_clock(instant: Column) -> Column:
     """The inverse of :func:`utc_instant`."""
     secs = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return _EPOCH + F.make_dt_interval(secs=secs)
+    return _epoch() + F.make_dt_interval(secs=secs)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 7) -> DataFrame:
