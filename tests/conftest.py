@@ -30,7 +30,7 @@ def make_tables(spark, tmp_path):
     """Write small tables built by a test as Parquet and return their folder."""
     from tests.helpers import write_tables
 
-    def make(**tables):
-        return write_tables(spark, str(tmp_path / "tables"), **tables)
+    def make(name="tables", **tables):
+        return write_tables(spark, str(tmp_path / name), **tables)
 
     return make

@@ -75,13 +75,9 @@ def test_unicode_lowercasing_and_cr(spark, make_tables):
 
 def test_tie_order_flips_from_128_in_compat(spark, make_tables):
     for count, default, compat in ((127, "b", "b"), (128, "b", "a")):
-        folder = make_tables(title_lines=title_rows(["a"] * count + ["b"] * count))
+        folder = make_tables(f"tables{count}", title_lines=title_rows(["a"] * count + ["b"] * count))
         assert [r.word for r in titles.top_title_words(spark, folder, n=1).collect()] == [default]
         assert [r.word for r in titles.top_title_words_compat(spark, folder, n=1).collect()] == [compat]
-        spark.catalog.clearCache()
-        import shutil
-
-        shutil.rmtree(folder)
 
 
 def test_fewer_words_than_n_and_bad_n(spark, make_tables):
