@@ -63,8 +63,9 @@ def reject_reason(line: Column, trimmed: Column | None = None, fields: Column |
     src = F.replace(F.element_at(f, 1), F.lit(":"), F.lit(""))
     rest = F.try_element_at(F.split(t, " ", 2), F.lit(2))
     targets_shape = rest.isNull() | ~rest.rlike(_BAD_TARGET)
-    targets_in_range = ~t.rlike(_LONG_DIGIT_RUN) | F.forall(
-        F.slice(f, 2, F.size(f) - 1), lambda x: x.try_cast("bigint").isNotNull()
+    targets = F.slice(f, 2, F.size(f) - 1)
+    targets_in_range = ~t.rlike(_LONG_DIGIT_RUN) | (
+        F.size(F.array_compact(targets.try_cast("array<bigint>"))) == F.size(targets)
     )
     return (
         F.when(line.isNull(), F.lit("null"))
@@ -92,7 +93,7 @@ def source_of(fields: Column) -> Column:
 
 def targets_of(fields: Column) -> Column:
     """Target page ids from the fields of a valid line, in order, repeats kept."""
-    return F.transform(F.slice(fields, 2, F.size(fields) - 1), lambda x: x.cast("bigint"))
+    return F.slice(fields, 2, F.size(fields) - 1).cast("array<bigint>")
 
 
 def source_page(line: Column) -> Column:
