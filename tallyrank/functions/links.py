@@ -22,12 +22,6 @@ _BAD_TARGET = r"[^0-9+\- ]|[0-9+\-][+\-]|[+\-](?: |\z)"
 # Only a run of 19 or more digits can leave the 64-bit range.
 _LONG_DIGIT_RUN = r"[0-9]{19}"
 
-# One pass that finds every line that might be invalid: a leading or doubled space,
-# a digit run long enough to overflow, a target field with a character other than
-# digits and signs, or a misplaced sign. Lines it does not match need only the
-# source-field check; lines it matches get the full check below.
-_MAYBE_INVALID = r"\A | {2}|[0-9]{19}| [^ ]*?[^0-9+\- ]|[0-9+\-][+\-]|[+\-](?: |\z)"
-
 REASONS = ("null", "blank", "empty_field", "bad_source", "bad_target")
 
 
@@ -37,8 +31,8 @@ def is_int64_text(text: Column) -> Column:
 
 
 def trimmed_line(line: Column) -> Column:
-    """The line without trailing U+0020 spaces (other whitespace stays)."""
-    return F.regexp_replace(line, " +\\z", "")
+    """The line without trailing U+0020 spaces (tabs, CR and other whitespace stay)."""
+    return F.rtrim(line)
 
 
 def line_fields(line: Column) -> Column:
@@ -48,7 +42,16 @@ def line_fields(line: Column) -> Column:
 
 def source_text(line: Column) -> Column:
     """The first field with every ``:`` removed."""
-    return F.replace(F.element_at(line_fields(line), 1), F.lit(":"), F.lit(""))
+    return _source_of_trimmed(trimmed_line(line))
+
+
+def _source_of_trimmed(t: Column) -> Column:
+    return F.replace(F.substring_index(t, " ", 1), F.lit(":"), F.lit(""))
+
+
+def _has_null(values: Column) -> Column:
+    """True when the (non-empty) array holds a null; nulls sort first."""
+    return F.element_at(F.sort_array(values, asc=True), 1).isNull()
 
 
 def reject_reason(line: Column, trimmed: Column | None = None, fields: Column | None = None) -> Column:
@@ -60,12 +63,12 @@ def reject_reason(line: Column, trimmed: Column | None = None, fields: Column |
     """
     t = trimmed_line(line) if trimmed is None else trimmed
     f = F.split(t, " ", -1) if fields is None else fields
-    src = F.replace(F.element_at(f, 1), F.lit(":"), F.lit(""))
+    src = _source_of_trimmed(t)
     rest = F.try_element_at(F.split(t, " ", 2), F.lit(2))
     targets_shape = rest.isNull() | ~rest.rlike(_BAD_TARGET)
     targets = F.slice(f, 2, F.size(f) - 1)
-    targets_in_range = ~t.rlike(_LONG_DIGIT_RUN) | (
-        F.size(F.array_compact(targets.try_cast("array<bigint>"))) == F.size(targets)
+    targets_in_range = ~t.rlike(_LONG_DIGIT_RUN) | (F.size(targets) == 0) | ~_has_null(
+        targets.try_cast("array<bigint>")
     )
     return (
         F.when(line.isNull(), F.lit("null"))
@@ -76,12 +79,32 @@ def reject_reason(line: Column, trimmed: Column | None = None, fields: Column |
     )
 
 
-def is_valid(line: Column, trimmed: Column, fields: Column) -> Column:
-    """True for a valid line; one regular-expression pass decides for nearly all lines."""
-    src = F.replace(F.element_at(fields, 1), F.lit(":"), F.lit(""))
+def _plain_shape(t: Column) -> Column:
+    """True for the common shape: digits and ``:`` in the first field, digits in the
+    others, single spaces between, no field of 19 or more digits.
+
+    Checked with character mapping and substring search on the UTF-8 bytes; only
+    the digit-run test is a regular expression. Lines that fail it are not
+    necessarily invalid; they get the full check.
+    """
+    src = _source_of_trimmed(t)
+    after_first = F.substring(t, F.length(F.substring_index(t, " ", 1)) + 2, 2**31 - 1)
+    return (
+        (F.translate(t, "0123456789: ", "") == "")
+        & ~t.startswith(" ")
+        & (F.instr(t, "  ") == 0)
+        & (F.instr(after_first, ":") == 0)
+        & (src != "")
+        & ~t.rlike(_LONG_DIGIT_RUN)
+    )
+
+
+def is_valid(line: Column, trimmed: Column | None = None, fields: Column | None = None) -> Column:
+    """True for a valid line; cheap string tests decide for nearly all lines."""
+    trimmed = trimmed_line(line) if trimmed is None else trimmed
     return (
         F.when(line.isNull() | (trimmed == ""), F.lit(False))
-        .when(~trimmed.rlike(_MAYBE_INVALID), is_int64_text(src))
+        .when(_plain_shape(trimmed), F.lit(True))
         .otherwise(reject_reason(line, trimmed, fields).isNull())
     )
 
