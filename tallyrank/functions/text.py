@@ -21,18 +21,31 @@ def char_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in sorted(set(chars))) + "]"
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\-")
+
+
 def split_title(line: Column, chars: str = STANDARD_DELIMITERS) -> Column:
     """Split a title at every delimiter, with the piece rules of Java's ``String.split``.
 
     Leading and inner empty pieces stay, trailing empty pieces are dropped: an
     empty line gives one empty piece, a line made only of delimiters gives none.
     A null line gives null (and so no pieces once exploded).
+
+    Every delimiter is first mapped to one of them with ``translate``, so the
+    trailing strip is a plain ``rtrim`` and the split is on one literal
+    character, which Java splits without a regular-expression engine.
     """
-    cls = char_class(chars)
-    stripped = F.regexp_replace(line, cls + "+\\z", "")
+    if not chars:
+        raise ValueError("a delimiter set needs at least one character")
+    distinct = sorted(set(chars))
+    one = " " if " " in distinct else distinct[0]
+    others = "".join(c for c in distinct if c != one)
+    unified = F.translate(line, others, one * len(others)) if others else line
+    stripped = F.rtrim(unified, F.lit(one)) if one != " " else F.rtrim(unified)
+    pattern = ("\\" + one) if one in _REGEX_META else one
     return (
         F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, cls, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

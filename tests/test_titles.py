@@ -131,3 +131,32 @@ def test_stopword_candidates_share(spark, make_tables):
     folder = make_tables(title_lines=title_rows(["a_b", "a_c", "a", "d"]))
     got = {r.word: (r.lines, r.share) for r in titles.stopword_candidates(spark, folder, f=0.5).collect()}
     assert got == {"a": (3, 0.75)}
+
+
+def _java_split(line, chars):
+    import re
+
+    if line == "":
+        return [""]
+    pieces = re.split("[" + "".join(re.escape(c) for c in chars) + "]", line)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def test_custom_delimiters_match_brute_force(spark, data_root):
+    import collections
+
+    folder = f"{data_root}/sf0.001"
+    lines = [r.line for r in spark.read.parquet(f"{folder}/title_lines.parquet").collect() if r.line is not None]
+    stops = {r.word for r in spark.read.parquet(f"{folder}/stopwords.parquet").collect() if r.word}
+    sets = [(r.set_name, r.chars) for r in spark.read.parquet(f"{folder}/delimiter_sets.parquet").collect()]
+    want = collections.Counter()
+    for name, chars in sets:
+        for line in lines:
+            for piece in _java_split(line, chars):
+                word = piece.lower()
+                if word not in stops:
+                    want[(name, word)] += 1
+    got = {(r.set_name, r.word): r.cnt for r in titles.title_word_count_custom_delimiters(spark, folder).collect()}
+    assert got == dict(want)
