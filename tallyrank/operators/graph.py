@@ -37,8 +37,18 @@ def rejected_lines(lines: DataFrame, keep: Sequence[str] = ("line_id", "line"))
     return out.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
-def parse_links(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Valid rows as ``keep...``, ``page_id``, ``targets`` (array in order, repeats kept)."""
+def parse_links(lines: DataFrame, keep: Sequence[str] = ("line_id",), on_error: str = "drop") -> DataFrame:
+    """Valid rows as ``keep...``, ``page_id``, ``targets`` (array in order, repeats kept).
+
+    ``on_error="drop"`` skips invalid lines; ``on_error="fail"`` makes the job
+    fail on the first invalid line, naming its reason.
+    """
+    if on_error == "fail":
+        reason = reject_reason(F.col("line"))
+        failure = F.raise_error(F.concat(F.lit("invalid link line ("), reason, F.lit(")")))
+        lines = lines.where(F.coalesce(F.when(reason.isNotNull(), failure.cast("boolean")), F.lit(True)))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return valid_fields(lines, keep).select(
         *keep, source_of(F.col("_f")).alias("page_id"), targets_of(F.col("_f")).alias("targets")
     )

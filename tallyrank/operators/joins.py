@@ -5,16 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Side inputs (stop lists, leagues, delimiter sets) broadcast only up to this many rows.
+# Side inputs (stop lists, leagues) are broadcast only when the files they are
+# derived from total at most this many bytes, the measure Spark's planner uses.
+SIDE_INPUT_MAX_BYTES = 32 * 1024 * 1024
+# Without input files (data built in memory), the bound is a row count instead.
 SIDE_INPUT_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = SIDE_INPUT_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def _input_bytes(df: DataFrame) -> int | None:
+    files = list(df.inputFiles())
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
-    The check reads at most ``max_rows + 1`` rows; above the bound the planner's
-    own shuffle join (with adaptive skew handling) takes over.
+
+def broadcast_if_bounded(
+    df: DataFrame, max_bytes: int = SIDE_INPUT_MAX_BYTES, max_rows: int = SIDE_INPUT_ROW_LIMIT
+) -> DataFrame:
+    """``broadcast(df)`` when its size is provably small, else ``df`` unchanged.
+
+    ``df`` derived from files by filters, projections and de-duplication is no
+    larger than those files, so their total length bounds it without running a
+    job. Above the bound the planner's shuffle join (with adaptive skew handling)
+    takes over.
     """
+    size = _input_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

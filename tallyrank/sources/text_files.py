@@ -124,3 +124,12 @@ def read_pairs(spark: SparkSession, path: str, key: str, value: str, key_type: s
 
 def read_keys(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame:
     return read_lines(spark, path).select(F.col("line").cast(key_type).alias(key))
+
+
+def read_list(spark: SparkSession, path: str, col: str = "value") -> DataFrame:
+    """A side list (stop words, league members) from text: one entry per line, as written.
+
+    Entries are neither trimmed nor case-folded; blank lines are kept here and
+    dropped by the jobs that apply the list.
+    """
+    return read_lines(spark, path).withColumnRenamed("line", col)

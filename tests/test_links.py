@@ -104,3 +104,22 @@ def test_snapshot_keeps_latest_crawl(spark, make_tables):
     snap = {r.page_id: list(r.targets) for r in links.link_snapshot(spark, folder).collect()}
     assert snap == {1: [3], 2: [1]}
     assert dict(tuple(r) for r in links.latest_snapshot_in_degree(spark, folder).collect()) == {1: 1, 2: 0, 3: 1}
+
+
+def test_strict_parsing_fails_on_bad_line(spark, make_tables):
+    from tallyrank.operators import graph
+    from tallyrank.sources import tables
+
+    folder = make_tables("strict", link_lines=link_rows(["1: 2", "1:  2"]))
+    with pytest.raises(Exception, match="empty_field"):
+        graph.parse_links(tables.link_lines(spark, folder), on_error="fail").collect()
+    assert graph.parse_links(tables.link_lines(spark, folder)).count() == 1
+
+
+def test_side_list_from_text(spark, tmp_path):
+    from tallyrank.operators import tokens
+    from tallyrank.sources import text_files
+
+    (tmp_path / "stop.txt").write_bytes(b"the\n\nThe\nof\r\nthe\n")
+    words = {r.word for r in tokens.stop_list(text_files.read_list(spark, str(tmp_path / "stop.txt")), col="value").collect()}
+    assert words == {"the", "The", "of\r"}
