@@ -7,13 +7,11 @@ delimiters, lowercased; a repeated row counts again unless a job says otherwise.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.stats import integer_stats
-from tallyrank.functions.text import STANDARD_DELIMITERS, only_delimiters
+from tallyrank.functions.text import STANDARD_DELIMITERS, lower_word, only_delimiters, split_title
 from tallyrank.operators import ranking, tokens
 from tallyrank.operators.joins import broadcast_if_bounded
 from tallyrank.sources import paths, tables, text_files
@@ -94,23 +92,26 @@ def write_top_title_word_stats(
 def title_word_count_custom_delimiters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per named delimiter set: ``set_name``, ``word``, ``cnt``.
 
-    The sets are a small configuration table; each becomes one branch with its
-    own constant split pattern, and one aggregation counts all branches.
+    The sets are a small configuration table read to the driver (at most
+    ``MAX_DELIMITER_SETS`` rows). One scan of the titles splits every line once
+    per set in the same projection, with each set's characters as constants,
+    and one aggregation counts all sets.
     """
     sets = tables.delimiter_sets(spark, tables_dir).select("set_name", "chars").limit(MAX_DELIMITER_SETS + 1)
-    rows = sets.collect()
+    rows = [r for r in sets.collect() if r.chars]
     if len(rows) > MAX_DELIMITER_SETS:
         raise ValueError(f"more than {MAX_DELIMITER_SETS} delimiter sets")
-    lines = tables.title_lines(spark, tables_dir).select("line")
-    stops = _stops(spark, tables_dir)
-    branches = [
-        tokens.tokenize(lines, chars=r.chars).select(F.lit(r.set_name).alias("set_name"), "word")
-        for r in rows
-        if r.chars
-    ]
-    if not branches:
+    if not rows:
         return spark.createDataFrame([], "set_name string, word string, cnt bigint")
-    toks = tokens.remove_stopwords(reduce(DataFrame.unionByName, branches), stops)
+    line = F.col("line")
+    per_set = F.array(
+        *[F.struct(F.lit(r.set_name).alias("set_name"), split_title(line, r.chars).alias("pieces")) for r in rows]
+    )
+    split = tables.title_lines(spark, tables_dir).select(F.inline(per_set))
+    toks = split.select("set_name", F.explode("pieces").alias("_tok")).select(
+        "set_name", lower_word(F.col("_tok")).alias("word")
+    )
+    toks = tokens.remove_stopwords(toks, _stops(spark, tables_dir))
     return tokens.count_words(toks, keys=("set_name", "word"))
 
 
