@@ -82,7 +82,7 @@ def rank_by_smaller(
 
 
 def compat_league_ranks(ranked: DataFrame, rank: str = "rank", distinct: str = "distinct_values") -> DataFrame:
-    """Ranks as the original league program printed them.
+    """Ranks in the legacy league output, kept for consumers that depend on it.
 
     With r the correct rank and D the number of distinct values in the group:
     a rank of 1 is shown as 0, and members with r > D are left out.

@@ -342,10 +342,10 @@ def latest_snapshot_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def top_popular_pages_compat(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Top pages with the original tie order: from in-degree 128 up, the smaller id wins a tie."""
+    """Top pages in the legacy tie order: from in-degree 128 up, the smaller id wins a tie at the cut."""
     return top_popular_pages(spark, tables_dir, n, compat=True)
 
 
 def popularity_league_compat(spark: SparkSession, tables_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
-    """League ranks as the original program printed them (rank 1 shown as 0, ranks above D dropped)."""
+    """League ranks in the legacy output: rank 1 shown as 0, ranks above the number of distinct in-degrees dropped."""
     return popularity_league(spark, tables_dir, league, compat=True)

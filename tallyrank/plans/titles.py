@@ -262,5 +262,5 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir
 
 
 def top_title_words_compat(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Top words with the original tie order: from count 128 up, the smaller word wins a tie."""
+    """Top words in the legacy tie order: from count 128 up, the smaller word wins a tie at the cut."""
     return top_title_words(spark, tables_dir, n, compat=True)
