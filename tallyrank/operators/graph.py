@@ -89,6 +89,27 @@ def is_valid(line: Column) -> Column:
     return links_fn.is_valid(line, t, F.split(t, " ", -1))
 
 
+def mention_rows(lines: DataFrame) -> DataFrame:
+    """Every row of the table as ``valid``, ``page_id``, ``target_id``, from one scan.
+
+    A valid line gives one row for its source (null target) and one per target
+    occurrence; an invalid or null line gives one row with nulls.
+    """
+    split = _split_once(lines, ())
+    flagged = split.select("_f", links_fn.is_valid(F.col("_line"), F.col("_t"), F.col("_f")).alias("valid"))
+    pieces = F.when(F.col("valid"), F.col("_f")).otherwise(F.array().cast("array<string>"))
+    exploded = flagged.select(
+        "valid",
+        F.when(F.col("valid"), source_of(F.col("_f"))).alias("page_id"),
+        F.posexplode_outer(pieces).alias("pos", "_field"),
+    )
+    return exploded.select(
+        "valid",
+        "page_id",
+        F.when(F.col("pos") > 0, F.col("_field").cast("bigint")).alias("target_id"),
+    )
+
+
 def in_degree(expanded: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
     """Sum of weights per page: every page of the graph with its number of inbound links.
 

@@ -250,33 +250,43 @@ def repeated_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row profile: lines, pages, links, orphans, uncrawled pages, self-links, repeated pairs."""
-    lines = _links(spark, tables_dir)
-    valid = graph.is_valid(F.col("line"))
-    line_counts = lines.agg(
-        F.count(F.when(valid, True)).alias("valid_lines"),
-        F.count(F.when(~valid, True)).alias("invalid_lines"),
-    )
-    pages = _degree_and_sourced(lines).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.coalesce(F.sum("cnt"), F.lit(0)).alias("links"),
-        F.count(F.when(F.col("cnt") == 0, True)).alias("orphans"),
-        F.count(F.when(~F.col("is_source"), True)).alias("target_only"),
-    )
-    pair_counts = graph.link_pairs(lines).groupBy("page_id", "target_id").agg(F.count(F.lit(1)).alias("c"))
-    pairs = pair_counts.agg(
-        F.coalesce(F.sum(F.when(F.col("page_id") == F.col("target_id"), F.col("c"))), F.lit(0)).alias("self_links"),
-        F.count(F.when(F.col("c") >= 2, True)).alias("repeated_pairs"),
+    """One-row profile: lines, pages, links, orphans, uncrawled pages, self-links, repeated pairs.
+
+    One scan and one explode feed three chained aggregations: counts per
+    (validity, source, target) with the source itself as a null target, then
+    per page, then one global row. Every row of a step maps to exactly one row
+    of the next, so nothing is read twice.
+    """
+    rows = graph.mention_rows(_links(spark, tables_dir))
+    per_pair = rows.groupBy("valid", "page_id", "target_id").agg(F.count(F.lit(1)).alias("c"))
+    is_pair = F.col("target_id").isNotNull()
+    is_source = F.col("valid") & ~is_pair
+    per_page = (
+        per_pair.select(
+            F.when(is_pair, F.col("target_id")).when(F.col("valid"), F.col("page_id")).alias("k"),
+            F.when(is_pair, F.col("c")).otherwise(F.lit(0)).alias("indeg"),
+            is_source.alias("src"),
+            F.when(is_source, F.col("c")).otherwise(F.lit(0)).alias("lines"),
+            F.when(~F.col("valid"), F.col("c")).otherwise(F.lit(0)).alias("invalid"),
+            F.when(is_pair & (F.col("page_id") == F.col("target_id")), F.col("c")).otherwise(F.lit(0)).alias("selfc"),
+            F.when(is_pair & (F.col("c") >= 2), F.lit(1)).otherwise(F.lit(0)).alias("rep"),
+        )
+        .groupBy("k")
+        .agg(*[F.sum(c).alias(c) for c in ("indeg", "lines", "invalid", "selfc", "rep")], F.max("src").alias("src"))
     )
-    # Three one-row aggregates side by side; each is a single row, so the join is row-for-row.
-    key = F.lit(0).alias("_k")
-    out = line_counts.select(key, "*").join(pages.select(key, "*"), "_k").join(pairs.select(key, "*"), "_k")
-    return out.select(
-        *[
-            F.col(c).cast("bigint").alias(c)
-            for c in ("valid_lines", "invalid_lines", "pages", "links", "orphans", "target_only", "self_links", "repeated_pairs")
-        ]
+    page = F.col("k").isNotNull()
+    out = per_page.agg(
+        F.sum("lines").alias("valid_lines"),
+        F.sum("invalid").alias("invalid_lines"),
+        F.count(F.when(page, True)).alias("pages"),
+        F.sum("indeg").alias("links"),
+        F.count(F.when(page & (F.col("indeg") == 0), True)).alias("orphans"),
+        F.count(F.when(page & ~F.col("src"), True)).alias("target_only"),
+        F.sum("selfc").alias("self_links"),
+        F.sum("rep").alias("repeated_pairs"),
     )
+    cols = ("valid_lines", "invalid_lines", "pages", "links", "orphans", "target_only", "self_links", "repeated_pairs")
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def top_linked_pages_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
