@@ -35,14 +35,6 @@ def trimmed_line(line: Column) -> Column:
     return F.rtrim(line)
 
 
-def line_fields(line: Column) -> Column:
-    """Fields of the trimmed line, split at single spaces."""
-    return F.split(trimmed_line(line), " ", -1)
-
-
-def source_text(line: Column) -> Column:
-    """The first field with every ``:`` removed."""
-    return _source_of_trimmed(trimmed_line(line))
 
 
 def _source_of_trimmed(t: Column) -> Column:
@@ -118,12 +110,3 @@ def targets_of(fields: Column) -> Column:
     """Target page ids from the fields of a valid line, in order, repeats kept."""
     return F.slice(fields, 2, F.size(fields) - 1).cast("array<bigint>")
 
-
-def source_page(line: Column) -> Column:
-    """Source page id of a valid line."""
-    return source_of(line_fields(line))
-
-
-def target_pages(line: Column) -> Column:
-    """Target page ids of a valid line, in order, repeats kept."""
-    return targets_of(line_fields(line))

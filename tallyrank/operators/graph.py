@@ -84,11 +84,6 @@ def link_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def is_valid(line: Column) -> Column:
-    t = trimmed_line(line)
-    return links_fn.is_valid(line, t, F.split(t, " ", -1))
-
-
 def mention_rows(lines: DataFrame) -> DataFrame:
     """Every row of the table as ``valid``, ``page_id``, ``target_id``, from one scan.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrank.operators import graph
 from tallyrank.sources import text_files
@@ -28,7 +27,3 @@ def read_link_files(spark: SparkSession, root: str, quarantine_dir: str | None =
     return graph.parse_links(lines, keep=("source_file", "line_no")).select(
         "source_file", "line_no", "page_id", "targets"
     )
-
-
-def quarantine_of(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).select("source_file", "line_no", "line", F.col("reason"))
