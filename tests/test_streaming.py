@@ -88,3 +88,20 @@ def test_trending_windows(spark):
     assert len(per) == 25
     first = got.where(F.col("window_start") == F.lit(datetime.datetime(2026, 1, 2, 5)).cast("timestamp_ntz"))
     assert sorted((r.word, r.cnt, r.rank) for r in first.collect()) == [("a", 2, 1), ("b", 1, 2)]
+
+
+def test_daily_in_degree_ignores_rows_beyond_lateness(spark, tmp_path):
+    stream_dir, work = str(tmp_path / "in"), str(tmp_path / "work")
+    day = datetime.timedelta(days=1)
+    rows = [
+        (1, "l", 1, "1: 2 2 3", T, T + datetime.timedelta(hours=2)),
+        (2, "l", 2, "4: 2", T + day, T + day),
+        (3, "l", 3, "5: 2", T, T + 25 * day),
+        (4, "l", 4, "6: 2", None, T),
+        (5, "l", 5, "bad", T, T),
+    ]
+    _deliver(spark, rows[:2], LINK_STREAM_SCHEMA, stream_dir, "a")
+    _deliver(spark, rows[2:], LINK_STREAM_SCHEMA, stream_dir, "b")
+    got = link_streams.daily_in_degree_stream(spark, stream_dir, work, files_per_batch=1)
+    d0, d1 = T.date(), (T + day).date()
+    assert _bag(got) == collections.Counter(str(r) for r in [(d0, 2, 2), (d0, 3, 1), (d1, 2, 1)])
