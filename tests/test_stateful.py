@@ -12,9 +12,9 @@ def _bag(df):
     return collections.Counter(str(tuple(r)) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.mark.parametrize(
