@@ -1,21 +1,104 @@
-"""Queries that apply this subpackage's operators to whole tables of a folder."""
+"""Queries that apply this subpackage's operators to whole tables of a folder.
+
+Tokenizer files are looked up in ``tokenizers``, which defaults to the folder that the
+environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.llm.exact_search import largest_products
+from tallyrank.llm.graph_index import build_index, nearest_neighbours
+from tallyrank.llm.languages import identify_languages, learn_languages
+from tallyrank.llm.licenses import license_notices
+from tallyrank.llm.packing import packed
+from tallyrank.llm.pieces import segmentations
+from tallyrank.llm.quality import learn_quality, score_quality
 from tallyrank.llm.repeated_text import remove_repeats
 from tallyrank.llm.shingle_join import near_duplicates
+from tallyrank.llm.tokens import token_counts
+from tallyrank.llm.vectors import usable
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
+def id_rest(id_col: str, divisor: int):
+    """A stable pseudo-random remainder of an id, for setting rows apart from learning."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
+
+
+def best_segmentations(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The five best ways to cut each document into vocabulary pieces, with scores and digests of their ids."""
+    return segmentations(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which known licence notices each document contains."""
+    return license_notices(table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than ``limit`` tokens."""
+    docs = token_counts(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return docs.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, by inner product."""
+    vectors = usable(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", min_norm=True)
+    return nearest_neighbours(vectors.where("id % 20 = 0"), build_index(vectors, 20), 20)
+
+
+def top_integer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 embeddings with the largest inner product for every hundredth one, exactly, on components as 1/1024ths."""
+    vectors = usable(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", min_norm=False)
+    whole = vectors.select("id", F.transform("vector", lambda x: F.floor(x * 1024)).alias("vector"))
+    return largest_products(whole.where("id % 100 = 0"), whole, 10)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document; a fifth of the ids is held out from learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = learn_quality(docs, table(spark, tables_dir, "labels").where(id_rest("doc_id", 5) != 0))
+    return score_quality(docs, model).select(
+        "doc_id",
+        (id_rest("doc_id", 5) == 0).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document; a quarter of the ids is held out from learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(docs.where(id_rest("doc_id", 4) != 2))
+    return identify_languages(docs, model).select(
+        "doc_id",
+        (id_rest("doc_id", 4) == 2).alias("held_out"),
+        F.col("language.name").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents in training sequences of at most 2048 tokens."""
+    return packed(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+
+
 def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how much text of 100 bytes and more occurred earlier, and a digest of what is left."""
-    docs = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -27,5 +110,5 @@ def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of 4-word shingles and its group of documents that overlap by 85 percent."""
-    groups = near_duplicates(_table(spark, tables_dir, "documents"), words=4, percent=85)
+    groups = near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)
     return groups.select(F.col("doc").alias("doc_id"), F.col("n").cast("bigint").alias("n_shingles"), F.col("component").alias("component_id"))

@@ -347,3 +347,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumn("repeats", F.coalesce(cut(text, F.col("__starts"), F.col("__counts")), whole))
         .drop("__doc", "__starts", "__counts")
     )
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut from the text; a character that a cut splits goes with it. Null texts stay null."""
+
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+    decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
+    cut = F.arrow_udf(decode, "string")(F.when(F.col("repeats.removed") > 0, F.col("repeats.kept")))
+    return remove_repeats(docs, id_col, text_col).withColumn(text_col, F.coalesce(cut, text_col)).select(docs.columns)

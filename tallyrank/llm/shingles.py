@@ -21,13 +21,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[bytes], breaks: np.ndarray = _BREAK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words end among them.
 
-    Words are runs of bytes other than space and 0x09 to 0x0D, with A-Z in lower case.
+    Words are runs of bytes other than ``breaks`` (by default space and 0x09 to 0x0D), with A-Z in lower case.
     """
     data = _LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
-    gap = _BREAK[data]
+    gap = breaks[data]
     edge = np.diff(np.r_[True, gap].view(np.int8))
     start, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     last = np.cumsum([len(t) + 1 for t in texts])
@@ -57,12 +57,13 @@ def shingle_sets(texts: Sequence[bytes], words: int) -> Iterator[np.ndarray]:
     start = 0
     for end in ends.tolist():
         if end - start >= words:
-            yield np.unique(runs[start : end - words + 1])
+            found = np.sort(runs[start : end - words + 1])
+            yield found[np.r_[True, found[1:] != found[:-1]]]
         elif end > start:
-            whole = np.uint64(end - start)
-            for h in hashes[start:end]:
-                whole = whole * np.uint64(_BASE) + h
-            yield mixed(np.array([whole]))
+            whole = np.array([end - start], np.uint64)
+            for k in range(start, end):
+                whole = whole * np.uint64(_BASE) + hashes[k]
+            yield mixed(whole)
         else:
             yield np.zeros(0, np.uint64)
         start = end
