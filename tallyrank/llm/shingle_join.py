@@ -242,10 +242,10 @@ def near_duplicates(
         "shingle_tiles",
     )
     sets = rows.where("n is not null").groupBy("doc").agg(F.max(F.struct("n", "whole")).alias("set")).select("doc", "set.*")
-    first = sets.where("n > 0").groupBy("whole").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = sets.where("n > 0").groupBy("whole").agg(F.min("doc").alias("first"))
     equal = saved(sets.join(first, "whole", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "equal_sets")
     lead = equal.where("first <> doc").select("doc", "first")
-    pairs = (
+    pairs = saved(
         rows.where("pivot is not null")
         .select("doc", "pivot")
         .distinct()
@@ -254,8 +254,12 @@ def near_duplicates(
         .join(lead.withColumnRenamed("doc", "pivot"), "pivot", "left")
         .select("doc", F.coalesce("first", "pivot").alias("pivot"))
         .where("doc <> pivot")
-        .distinct()
+        .distinct(),
+        "shingle_candidates",
     )
+    # Texts without a candidate pair are left behind before the joins below.
+    paired = pairs.select("doc").unionByName(pairs.select(F.col("pivot").alias("doc"))).distinct()
+    texts = saved(texts.join(paired, "doc", "left_semi"), "shingle_texts")
     checked = saved(
         pairs.join(texts, "doc")
         .join(texts.select(F.col("doc").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
