@@ -86,7 +86,7 @@ def _plain_shape(t: Column) -> Column:
         & ~t.startswith(" ")
         & (F.instr(t, "  ") == 0)
         & (F.instr(after_first, ":") == 0)
-        & (src != "")
+        & F.length(src).between(1, 18)  # removing ":" may have joined two runs of digits
         & ~t.rlike(_LONG_DIGIT_RUN)
     )
 

@@ -8,6 +8,8 @@ quarantined with :func:`link_quarantine`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,8 +106,11 @@ def league_members(spark: SparkSession, tables_dir: str, league: str | None = DE
 
 def _member_degrees(spark: SparkSession, tables_dir: str, league: str | None) -> DataFrame:
     """Members that are pages of the graph, with their in-degree over the whole graph."""
-    members = broadcast_if_bounded(league_members(spark, tables_dir, league))
-    return page_in_degree(spark, tables_dir).join(members, "page_id")
+    members = league_members(spark, tables_dir, league)
+    # Only mentions of members are counted; a link counts whoever its source is.
+    ids = broadcast_if_bounded(members.select("page_id").distinct())
+    mentions = graph.expand_links(_links(spark, tables_dir)).join(ids, "page_id", "left_semi")
+    return graph.in_degree(mentions).join(broadcast_if_bounded(members), "page_id")
 
 
 def league_in_degrees(spark: SparkSession, tables_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
@@ -320,11 +325,11 @@ def latest_crawls(lines: DataFrame) -> DataFrame:
     return merge_crawls(parsed.select("page_id", "targets", "fetched_at", "ingested_at", "line_id"))
 
 
-def merge_crawls(crawls: DataFrame) -> DataFrame:
-    """Keep the newest crawl per page among rows ``page_id, targets, fetched_at, ingested_at, line_id``."""
+def merge_crawls(crawls: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Keep the newest crawl per page, or per ``keys``, among rows with ``targets, fetched_at, ingested_at, line_id``."""
     best = F.max_by(F.struct("targets", "fetched_at", "ingested_at", "line_id"), _winner_key())
-    return crawls.groupBy("page_id").agg(best.alias("w")).select(
-        "page_id", "w.targets", "w.fetched_at", "w.ingested_at", "w.line_id"
+    return crawls.groupBy(*keys).agg(best.alias("w")).select(
+        *keys, "w.targets", "w.fetched_at", "w.ingested_at", "w.line_id"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators import graph, ranking, tokens
 from tallyrank.plans import links, titles
 from tallyrank.sources import paths, tables, text_files
-from tallyrank.sources.store import BatchLog, VersionedTable, committed_output
+from tallyrank.sources.store import ArrivalLog, committed_output
 
 # ---------------------------------------------------------------- two stages
 
@@ -70,48 +70,32 @@ def in_degree_round_trip(spark: SparkSession, tables_dir: str, work_dir: str | N
 # ---------------------------------------------------------------- daily batches
 
 
-def arrival_days(rows: DataFrame) -> list:
-    """The UTC days of ``ingested_at``, in order: one entry per batch (a bounded list of dates)."""
-    days = rows.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day")
-    return [r.day for r in days.collect()]
-
-
-def batch_id(day) -> int:
-    """The batch id of an arrival day: ``yyyymmdd``."""
-    return day.year * 10000 + day.month * 100 + day.day
-
-
-def _run_batches(
-    rows: DataFrame,
-    last_committed: int | None,
-    apply: Callable[[int, DataFrame], bool],
-    stop_after: int | None,
+def _merge_arrivals(
+    rows: DataFrame, log: ArrivalLog, derive: Callable[[DataFrame, list[int]], DataFrame], stop_after: int | None
 ) -> None:
-    """Apply the arrival days after ``last_committed`` in day order.
+    """Bring ``log`` up to date with ``rows``, whose column ``ingested_at`` names the arrival day.
 
-    Pending days are taken together: one merge covers them and is committed
-    under the id of the last day it covers, so a run that catches up on a
-    backlog writes the stored table once. ``stop_after`` limits a run to that
-    many days; the next run resumes after the last committed day.
+    ``derive`` turns the rows of the given pending days into what is stored of them, with ``arrival_day``
+    kept. Days are pending when they are new or have more rows than when they were
+    committed. All pending days go through one plan and are stored and recorded day by day.
+    ``stop_after`` limits a run to that many days; the next run goes on from there.
     """
-    pending = [d for d in arrival_days(rows) if last_committed is None or batch_id(d) > last_committed]
-    if stop_after is not None:
-        pending = pending[:stop_after]
+    day = F.date_format("ingested_at", "yyyyMMdd").cast("int")
+    rows = rows.withColumn("arrival_day", day)
+    done = log.days()
+    counts = {r.arrival_day: r["count"] for r in rows.groupBy("arrival_day").count().orderBy("arrival_day").collect()}
+    pending = [d for d, n in counts.items() if d not in done or done[d][0] != n][:stop_after]
     if not pending:
         return
-    start = F.lit(pending[0]).cast("timestamp_ntz")
-    end = F.lit(pending[-1]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    # Rows arrive in ingest order, so Parquet row-group statistics skip other days.
-    chunk = rows.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-    apply(batch_id(pending[-1]), chunk)
+    # Rows arrive in order, so Parquet row-group statistics skip the days before and after.
+    first, last = (F.to_date(F.lit(str(d)), "yyyyMMdd").cast("timestamp_ntz") for d in (pending[0], pending[-1]))
+    chunk = rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < last + F.expr("INTERVAL 1 DAY")))
+    chunk = chunk.where(F.col("arrival_day").isin(pending))
+    log.commit({d: counts[d] for d in pending}, derive(chunk, pending))
 
 
-def _add_counts(keys: list[str], delta: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def merge(current: DataFrame) -> DataFrame:
-        both = current.unionByName(delta.select(*keys, "cnt"))
-        return both.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
-
-    return merge
+def _summed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 def incremental_word_count_merge(
@@ -119,16 +103,15 @@ def incremental_word_count_merge(
 ) -> DataFrame:
     """A stored word-count table kept current by merging newly arrived days; returns the stored table."""
     work_dir = work_dir or paths.fresh_dir(spark, "incremental_word_count_merge")
-    store = VersionedTable(spark, f"{work_dir}/word_counts", "word string, cnt bigint")
-    lines = tables.title_lines(spark, tables_dir)
+    log = ArrivalLog(spark, f"{work_dir}/word_counts", "word string, cnt bigint")
     stops = titles._stops(spark, tables_dir)
 
-    def apply(batch: int, new_rows: DataFrame) -> bool:
-        toks = tokens.remove_stopwords(tokens.tokenize(new_rows), stops)
-        return store.commit(batch, _add_counts(["word"], tokens.count_words(toks)))
+    def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
+        toks = tokens.remove_stopwords(tokens.tokenize(arrived, keep=("arrival_day",)), stops)
+        return tokens.count_words(toks, keys=("arrival_day", "word"))
 
-    _run_batches(lines, store.last_committed(), apply, stop_after)
-    return store.current()
+    _merge_arrivals(tables.title_lines(spark, tables_dir), log, derive, stop_after)
+    return _summed(log.rows(), "word")
 
 
 def incremental_in_degree_merge(
@@ -136,14 +119,13 @@ def incremental_in_degree_merge(
 ) -> DataFrame:
     """A stored in-degree table kept current by merging newly arrived days; returns the stored table."""
     work_dir = work_dir or paths.fresh_dir(spark, "incremental_in_degree_merge")
-    store = VersionedTable(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint")
-    lines = tables.link_lines(spark, tables_dir)
+    log = ArrivalLog(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint")
 
-    def apply(batch: int, new_rows: DataFrame) -> bool:
-        return store.commit(batch, _add_counts(["page_id"], graph.in_degree(graph.expand_links(new_rows))))
+    def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
+        return graph.in_degree(graph.expand_links(arrived, keep=("arrival_day",)), keys=("arrival_day", "page_id"))
 
-    _run_batches(lines, store.last_committed(), apply, stop_after)
-    return store.current()
+    _merge_arrivals(tables.link_lines(spark, tables_dir), log, derive, stop_after)
+    return _summed(log.rows(), "page_id")
 
 
 SNAPSHOT_SCHEMA = "page_id bigint, targets array<bigint>, fetched_at timestamp_ntz, ingested_at timestamp_ntz, line_id bigint"
@@ -154,19 +136,18 @@ def link_snapshot_upsert(
 ) -> DataFrame:
     """Current out-links per crawled page, merged one arrival day at a time.
 
-    A later crawl replaces an earlier one; a late-arriving older crawl never does,
-    because each merge keeps the newest crawl of the stored and arriving rows.
+    Each day keeps its newest crawl of every page; the newest of those is the
+    current one, so a late-arriving older crawl never replaces a newer one.
     """
     work_dir = work_dir or paths.fresh_dir(spark, "link_snapshot_upsert")
-    store = VersionedTable(spark, f"{work_dir}/snapshot", SNAPSHOT_SCHEMA)
-    lines = tables.link_lines(spark, tables_dir)
+    log = ArrivalLog(spark, f"{work_dir}/snapshot", SNAPSHOT_SCHEMA)
 
-    def apply(batch: int, new_rows: DataFrame) -> bool:
-        arriving = links.latest_crawls(new_rows)
-        return store.commit(batch, lambda current: links.merge_crawls(current.unionByName(arriving)))
+    def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
+        crawls = graph.parse_links(arrived, keep=("arrival_day", "line_id", "fetched_at", "ingested_at"))
+        return links.merge_crawls(crawls, keys=("arrival_day", "page_id"))
 
-    _run_batches(lines, store.last_committed(), apply, stop_after)
-    return store.current().select("page_id", "targets", "fetched_at", "line_id")
+    _merge_arrivals(tables.link_lines(spark, tables_dir), log, derive, stop_after)
+    return links.merge_crawls(log.rows()).select("page_id", "targets", "fetched_at", "line_id")
 
 
 TITLE_SCHEMA = (
@@ -180,22 +161,13 @@ def title_ingest_restart(
 ) -> DataFrame:
     """Load title lines into a clean table once per line id, one arrival day at a time.
 
-    Each day appends only line ids that no committed earlier day stored; a day
-    is committed after its rows are written, and committed days are skipped on
-    restart.
+    A day stores only line ids that no other committed day holds.
     """
     work_dir = work_dir or paths.fresh_dir(spark, "title_ingest_restart")
-    log = BatchLog(spark, f"{work_dir}/title_lines", TITLE_SCHEMA)
-    lines = tables.title_lines(spark, tables_dir).select(*tables.TITLE_COLUMNS)
-
-    def apply(batch: int, new_rows: DataFrame) -> bool:
-        if log.is_committed(batch):
-            return False
-        fresh = new_rows.dropDuplicates(["line_id"]).join(
-            log.rows(before=batch).select("line_id"), "line_id", "left_anti"
-        )
-        return log.append(batch, fresh)
-
-    done = log.committed()
-    _run_batches(lines, done[-1] if done else None, apply, stop_after)
+    log = ArrivalLog(spark, f"{work_dir}/title_lines", TITLE_SCHEMA)
+
+    def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
+        return arrived.dropDuplicates(["line_id"]).join(log.rows(without=days).select("line_id"), "line_id", "left_anti")
+
+    _merge_arrivals(tables.title_lines(spark, tables_dir).select(*tables.TITLE_COLUMNS), log, derive, stop_after)
     return log.rows()

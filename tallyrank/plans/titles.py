@@ -16,8 +16,8 @@ from tallyrank.operators import ranking, tokens
 from tallyrank.operators.joins import broadcast_if_bounded
 from tallyrank.sources import paths, tables, text_files
 
-# Delimiter sets beyond this count are refused: each set adds one pass over the titles.
-MAX_DELIMITER_SETS = 64
+# Each delimiter set adds an expression to the plan that splits the titles; more sets take further scans.
+SETS_PER_SCAN = 32
 
 
 def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,13 +39,15 @@ def kept_tokens(
     return tokens.drop_empty(toks) if drop_empty else toks
 
 
-def word_counts(spark: SparkSession, tables_dir: str, drop_empty: bool = False) -> DataFrame:
-    return tokens.count_words(kept_tokens(spark, tables_dir, drop_empty=drop_empty))
+def word_counts(
+    spark: SparkSession, tables_dir: str, drop_empty: bool = False, delimiters: str = STANDARD_DELIMITERS
+) -> DataFrame:
+    return tokens.count_words(kept_tokens(spark, tables_dir, drop_empty=drop_empty, chars=delimiters))
 
 
-def title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_word_count(spark: SparkSession, tables_dir: str, delimiters: str = STANDARD_DELIMITERS) -> DataFrame:
     """Occurrences of every non-stop word, the empty token included: ``word``, ``cnt``."""
-    return word_counts(spark, tables_dir, drop_empty=False)
+    return word_counts(spark, tables_dir, drop_empty=False, delimiters=delimiters)
 
 
 def write_title_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,10 +60,12 @@ def write_title_word_count(spark: SparkSession, tables_dir: str, out_dir: str |
     return text_files.read_pairs(spark, out_dir, "word", "cnt")
 
 
-def top_title_words(spark: SparkSession, tables_dir: str, n: int = 10, compat: bool = False) -> DataFrame:
+def top_title_words(
+    spark: SparkSession, tables_dir: str, n: int = 10, compat: bool = False, delimiters: str = STANDARD_DELIMITERS
+) -> DataFrame:
     """The ``n`` most frequent non-empty, non-stop words, in ascending count order."""
     ranking.check_n(n)
-    return ranking.top_n(word_counts(spark, tables_dir, drop_empty=True), n, "word", compat=compat)
+    return ranking.top_n(word_counts(spark, tables_dir, True, delimiters), n, "word", compat=compat)
 
 
 def write_top_title_words(
@@ -74,9 +78,11 @@ def write_top_title_words(
     return text_files.read_pairs(spark, out_dir, "word", "cnt")
 
 
-def top_title_word_stats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_title_word_stats(
+    spark: SparkSession, tables_dir: str, n: int = 10, delimiters: str = STANDARD_DELIMITERS
+) -> DataFrame:
     """Integer Mean, Sum, Min, Max and Var of the counts of the ``n`` most frequent words."""
-    return integer_stats(top_title_words(spark, tables_dir, n)).select("stat", "value")
+    return integer_stats(top_title_words(spark, tables_dir, n, delimiters=delimiters)).select("stat", "value")
 
 
 def write_top_title_word_stats(
@@ -92,22 +98,23 @@ def write_top_title_word_stats(
 def title_word_count_custom_delimiters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per named delimiter set: ``set_name``, ``word``, ``cnt``.
 
-    The sets are a small configuration table read to the driver (at most
-    ``MAX_DELIMITER_SETS`` rows). One scan of the titles splits every line once
-    per set in the same projection, with each set's characters as constants,
-    and one aggregation counts all sets.
+    The sets are configuration, a few short rows of it, and are read to the driver. One
+    scan of the titles splits every line once for each of up to ``SETS_PER_SCAN`` sets, with
+    their characters as constants; one aggregation counts all sets. A set
+    without characters leaves each line whole.
     """
-    sets = tables.delimiter_sets(spark, tables_dir).select("set_name", "chars").limit(MAX_DELIMITER_SETS + 1)
-    rows = [r for r in sets.collect() if r.chars]
-    if len(rows) > MAX_DELIMITER_SETS:
-        raise ValueError(f"more than {MAX_DELIMITER_SETS} delimiter sets")
-    if not rows:
-        return spark.createDataFrame([], "set_name string, word string, cnt bigint")
+    rows = tables.delimiter_sets(spark, tables_dir).select("set_name", "chars").collect()
     line = F.col("line")
-    per_set = F.array(
-        *[F.struct(F.lit(r.set_name).alias("set_name"), split_title(line, r.chars).alias("pieces")) for r in rows]
-    )
-    split = tables.title_lines(spark, tables_dir).select(F.inline(per_set))
+    split = spark.createDataFrame([], "set_name string, pieces array<string>")
+    for at in range(0, len(rows), SETS_PER_SCAN):
+        per_set = [
+            F.struct(
+                F.lit(r.set_name).alias("set_name"),
+                (split_title(line, r.chars) if r.chars else F.when(line.isNotNull(), F.array(line))).alias("pieces"),
+            )
+            for r in rows[at : at + SETS_PER_SCAN]
+        ]
+        split = split.unionByName(tables.title_lines(spark, tables_dir).select(F.inline(F.array(*per_set))))
     toks = split.select("set_name", F.explode("pieces").alias("_tok")).select(
         "set_name", lower_word(F.col("_tok")).alias("word")
     )

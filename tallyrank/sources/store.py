@@ -1,62 +1,69 @@
-"""A stored table that advances one committed batch at a time.
+"""Stored tables that grow by committed changes.
 
-Each batch writes a complete new version of the table into its own folder
-``v=<batch>``; only after the write succeeds is the commit file
-``_commits/<batch>`` created. Readers and restarts only ever see committed
-versions, so a stop in the middle of a batch leaves no partial state behind:
-the batch is simply written again. A batch that is already committed is never
-applied twice.
-
-The table is copy-on-write: a version is the previous version merged with the
-batch's rows, which keeps every version readable on its own.
+Data is written first; a small commit file makes it visible. A stop in between
+leaves files that nobody reads, and the same change is simply written again. A
+change that is committed is never applied twice. Nothing rewrites the whole table
+for each change: changes are added up when the table is read, and folded together once
+there are many.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrank.sources import paths
 
+FOLD_AFTER = 24  # changes that are read one by one before they are folded into one
+
+
+class ArrivalLog:
+    """Rows derived from each arrival day, replaced as a whole when more rows of that day turn up.
+
+    A commit covers one or more days and records how many input rows each of them
+    had. A later run compares these numbers with the input, so rows that
+    arrive late on a day already committed are noticed.
+    """
 
-class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _version_path(self, batch: int) -> str:
-        return f"{self.root}/v={batch}"
-
-    def committed(self) -> list[int]:
-        names = paths.list_names(self.spark, f"{self.root}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def last_committed(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
-
-    def current(self) -> DataFrame:
-        """The latest committed version; an empty table before the first commit."""
-        last = self.last_committed()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(last))
-
-    def commit(self, batch: int, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write version ``batch`` as ``merge(current)`` and commit it.
-
-        Returns False, doing nothing, when ``batch`` is not newer than the last
-        committed batch.
-        """
-        last = self.last_committed()
-        if last is not None and batch <= last:
-            return False
-        merge(self.current()).write.mode("overwrite").parquet(self._version_path(batch))
-        paths.write_marker(self.spark, f"{self.root}/_commits/{batch}", str(batch))
-        return True
+    def _commits(self) -> list[int]:
+        return sorted(int(n) for n in paths.list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+
+    def days(self) -> dict[int, tuple[int, str]]:
+        """For each committed day (``yyyymmdd``) the input rows it covers and the folder of its rows."""
+        found: dict[int, tuple[int, str]] = {}
+        for n in self._commits():
+            for day, part in json.loads(paths.read_marker(self.spark, f"{self.root}/_commits/{n}")).items():
+                found[int(day)] = (part[0], part[1])
+        return found
+
+    def rows(self, without: Sequence[int] = ()) -> DataFrame:
+        """The rows of all committed days, or of those not in ``without``."""
+        folders: dict[str, list[int]] = {}
+        for day, (_, folder) in self.days().items():
+            if day not in without:
+                folders.setdefault(folder, []).append(day)
+        out = self.spark.createDataFrame([], self.schema)
+        columns = out.columns
+        for folder, days in sorted(folders.items()):
+            part = self.spark.read.schema(f"{self.schema}, arrival_day int").parquet(f"{self.root}/{folder}")
+            out = out.unionByName(part.where(F.col("arrival_day").isin(days)).select(columns))
+        return out
+
+    def commit(self, counts: dict[int, int], rows: DataFrame) -> None:
+        """Store ``rows``, whose column ``arrival_day`` says which day they replace, for the days in ``counts``."""
+        commits, folder = self._commits(), f"rows-{uuid.uuid4().hex}"
+        rows.write.partitionBy("arrival_day").parquet(f"{self.root}/{folder}")
+        record = {str(day): [n, folder] for day, n in counts.items()}
+        paths.write_marker(self.spark, f"{self.root}/_commits/{commits[-1] + 1 if commits else 1}", json.dumps(record))
 
 
 class BatchLog:
@@ -78,9 +85,9 @@ class BatchLog:
     def is_committed(self, batch: int) -> bool:
         return paths.exists(self.spark, f"{self.root}/_commits/{batch}")
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Rows of committed batches, optionally only those older than ``before``."""
-        done = [b for b in self.committed() if before is None or b < before]
+    def rows(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of committed batches, optionally only those older than ``before`` or newer than ``after``."""
+        done = [b for b in self.committed() if (before is None or b < before) and (after is None or b > after)]
         if not done:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
@@ -95,6 +102,37 @@ class BatchLog:
         return True
 
 
+class CountLog:
+    """Counts per key, kept as the sum of the counts of each committed batch."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: str):
+        self.spark = spark
+        self.keys = [column.split()[0] for column in keys.split(",")]
+        self.schema = f"{keys}, cnt bigint"
+        self.batches = BatchLog(spark, f"{root.rstrip('/')}/batches", self.schema)
+        self.folded = BatchLog(spark, f"{root.rstrip('/')}/folded", self.schema)
+
+    def is_committed(self, batch: int) -> bool:
+        return self.batches.is_committed(batch)
+
+    def current(self) -> DataFrame:
+        """Sums over all committed batches: the last fold, and the batches after it."""
+        folds = self.folded.committed()
+        rows = self.batches.rows(after=folds[-1] if folds else None)
+        if folds:
+            rows = rows.unionByName(self.folded.rows(after=folds[-1] - 1))
+        return rows.groupBy(*self.keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+    def add(self, batch: int, counts: DataFrame) -> bool:
+        """Add the counts of ``batch``; does nothing when it is committed already."""
+        if not self.batches.append(batch, counts.select(*self.keys, "cnt")):
+            return False
+        folds = self.folded.committed()
+        if len([b for b in self.batches.committed() if not folds or b > folds[-1]]) >= FOLD_AFTER:
+            self.folded.append(batch, self.current())
+        return True
+
+
 def committed_output(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
     """Path of a complete output under ``root``, writing it first when none is committed.
 

@@ -60,7 +60,8 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         "line",
     )
     prefix = qualified_path(spark, root) + "/"
-    decoded = F.url_decode(F.col("file_path"))
+    # In a file's URI only %-sequences are encoded; a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     rel = decoded.substr(F.instr(decoded, prefix) + len(prefix), F.lit(2**31 - 1))
     return numbered.select(rel.alias("source_file"), F.col("line_no").cast("bigint"), "line")
 
@@ -90,10 +91,9 @@ def write_pairs(df: DataFrame, path: str, key: str, value: str, sort_within: str
 
 
 def write_ordered_pairs(df: DataFrame, path: str, key: str, value: str, order: list) -> None:
-    """Write a small, bounded result (a top-n or a league) as one file in ``order``."""
+    """Write ``key<TAB>value`` lines in ``order`` over all files, taken by name; a small result gives one file."""
     (
-        df.coalesce(1)
-        .sortWithinPartitions(*order)
+        df.orderBy(*order)
         .select(F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
         .write.mode("errorifexists")
         .option("lineSep", "\n")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.sources.store import VersionedTable
+from tallyrank.sources.store import CountLog
 
 TITLE_STREAM_SCHEMA = (
     "line_id bigint, source_file string, line_no bigint, line string, "
@@ -19,27 +19,6 @@ LINK_STREAM_SCHEMA = (
 )
 # Rows later than this after their event time are ignored by the windowed jobs.
 LATENESS_LIMIT = "INTERVAL 21 DAYS"
-# Watermark delay: the lateness limit plus one day of slack, so no row within
-# the limit is ever behind the watermark; windows older than this are dropped from state.
-WATERMARK_DELAY = "22 days"
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def utc_instant(wall_clock: Column) -> Column:
-    """A UTC wall-clock time (``timestamp_ntz``) as an instant (``timestamp``), whatever the session zone.
-
-    Watermarks need instants; windows over instants still align to UTC hours and days.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`utc_instant`."""
-    secs = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return _epoch() + F.make_dt_interval(secs=secs)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 7) -> DataFrame:
@@ -60,52 +39,17 @@ def within_lateness(rows: DataFrame, event_col: str) -> DataFrame:
     )
 
 
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Merge that replaces stored rows by the arriving rows with the same key (update-mode output)."""
-
-    def for_batch(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        return lambda current: current.join(updates, list(keys), "left_anti").unionByName(updates)
-
-    return for_batch
+def add_to_log(stream: DataFrame, log: CountLog, count: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+    """Run ``stream`` over everything available now, adding ``count`` of each micro-batch to ``log``.
 
-
-def add_by_key(keys: Sequence[str]) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Merge that adds arriving counts to stored counts with the same key."""
-
-    def for_batch(delta: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        def merge(current: DataFrame) -> DataFrame:
-            return (
-                current.unionByName(delta.select(*keys, "cnt"))
-                .groupBy(*keys)
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-            )
-
-        return merge
-
-    return for_batch
-
-
-def run_to_store(
-    stream: DataFrame,
-    store: VersionedTable,
-    merge_for: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-    checkpoint: str,
-    output_mode: str = "update",
-) -> None:
-    """Run ``stream`` over everything available now, merging each micro-batch into ``store``.
-
-    The store commits under the micro-batch id and skips ids it already holds,
-    which makes the sink exactly-once across restarts.
+    The log commits under the micro-batch id and skips ids it already holds,
+    which makes the sink exactly-once across restarts. Nothing is kept between
+    micro-batches, so no row can be too late for the state and no event time can end a window.
     """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.commit(batch_id, merge_for(batch))
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
+    (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: log.add(batch_id, count(batch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    query.awaitTermination()

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import graph, ranking
 from tallyrank.operators.joins import broadcast_if_bounded
-from tallyrank.sources.store import BatchLog, VersionedTable
+from tallyrank.sources.store import BatchLog, CountLog
 from tallyrank.streaming.common import (
     LINK_STREAM_SCHEMA,
-    WATERMARK_DELAY,
-    add_by_key,
+    add_to_log,
     read_stream,
-    replace_by_key,
-    run_to_store,
-    utc_instant,
-    utc_wall_clock,
     within_lateness,
 )
 
@@ -31,17 +26,15 @@ def in_degree_stream(spark: SparkSession, folder: str, work_dir: str, files_per_
     Each micro-batch quarantines its invalid lines and adds its in-degree
     contributions to the stored table; both writes are keyed by the batch id.
     """
-    store = VersionedTable(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint")
+    log = CountLog(spark, f"{work_dir}/in_degree", "page_id bigint")
     quarantine = BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
-    add = add_by_key(["page_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_committed()
-        if last is not None and batch_id <= last:
+        if log.is_committed(batch_id):
             return
         batch.persist()
         quarantine.append(batch_id, graph.rejected_lines(batch))
-        store.commit(batch_id, add(graph.in_degree(graph.expand_links(batch))))
+        log.add(batch_id, graph.in_degree(graph.expand_links(batch)))
         batch.unpersist()
 
     lines = read_stream(spark, folder, LINK_STREAM_SCHEMA, files_per_batch).select("line_id", "line")
@@ -52,7 +45,7 @@ def in_degree_stream(spark: SparkSession, folder: str, work_dir: str, files_per_
         .start()
         .awaitTermination()
     )
-    return store.current()
+    return log.current()
 
 
 def orphans_of(in_degree: DataFrame) -> DataFrame:
@@ -71,18 +64,15 @@ def daily_in_degree_stream(spark: SparkSession, folder: str, work_dir: str, file
 
     Rows without a crawl time or more than 21 days late are ignored.
     """
+
+    def count(lines: DataFrame) -> DataFrame:
+        pairs = graph.link_pairs(lines.withColumn("day", F.to_date("fetched_at")), keep=("day",))
+        return pairs.groupBy("day", F.col("target_id").alias("page_id")).agg(F.count(F.lit(1)).alias("cnt"))
+
     lines = within_lateness(read_stream(spark, folder, LINK_STREAM_SCHEMA, files_per_batch), "fetched_at")
-    lines = lines.withColumn("event_time", utc_instant(F.col("fetched_at"))).withWatermark(
-        "event_time", WATERMARK_DELAY
-    )
-    pairs = graph.link_pairs(lines, keep=("event_time",))
-    counts = pairs.groupBy(F.window("event_time", "1 day").alias("w"), F.col("target_id").alias("page_id")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("cnt")
-    )
-    rows = counts.select(F.to_date(utc_wall_clock(F.col("w.start"))).alias("day"), "page_id", "cnt")
-    store = VersionedTable(spark, f"{work_dir}/daily", "day date, page_id bigint, cnt bigint")
-    run_to_store(rows, store, replace_by_key(["day", "page_id"]), f"{work_dir}/checkpoint")
-    return store.current()
+    log = CountLog(spark, f"{work_dir}/daily", "day date, page_id bigint")
+    add_to_log(lines, log, count, f"{work_dir}/checkpoint")
+    return log.current()
 
 
 def parsed_ingest_stream(spark: SparkSession, folder: str, work_dir: str, files_per_batch: int = 7) -> DataFrame:

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators import ranking, tokens
-from tallyrank.sources.store import VersionedTable
+from tallyrank.sources.store import CountLog
 from tallyrank.streaming.common import (
     TITLE_STREAM_SCHEMA,
-    WATERMARK_DELAY,
+    add_to_log,
     read_stream,
-    replace_by_key,
-    run_to_store,
-    utc_instant,
-    utc_wall_clock,
     within_lateness,
 )
 
@@ -29,18 +25,17 @@ def word_count_stream(
 ) -> DataFrame:
     """Running word counts of the title lines arriving in ``folder``; returns the stored counts.
 
-    A stateful streaming aggregation keeps the running count per word; every
-    micro-batch emits the words it changed (update mode), which replace the
-    stored rows of those words.
+    Each micro-batch adds its own counts to the stored ones.
     """
-    lines = read_stream(spark, folder, TITLE_STREAM_SCHEMA, files_per_batch)
-    toks = tokens.remove_stopwords(tokens.tokenize(lines), tokens.stop_list(stopwords))
-    if drop_empty:
-        toks = tokens.drop_empty(toks)
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
-    store = VersionedTable(spark, f"{work_dir}/word_counts", "word string, cnt bigint")
-    run_to_store(counts, store, replace_by_key(["word"]), f"{work_dir}/checkpoint")
-    return store.current()
+    stops = tokens.stop_list(stopwords)
+
+    def count(lines: DataFrame) -> DataFrame:
+        toks = tokens.remove_stopwords(tokens.tokenize(lines), stops)
+        return tokens.count_words(tokens.drop_empty(toks) if drop_empty else toks)
+
+    log = CountLog(spark, f"{work_dir}/word_counts", "word string")
+    add_to_log(read_stream(spark, folder, TITLE_STREAM_SCHEMA, files_per_batch), log, count, f"{work_dir}/checkpoint")
+    return log.current()
 
 
 def top_words_stream(
@@ -58,23 +53,19 @@ def hourly_word_count_stream(
     """Word counts per UTC hour of publication: ``window_start``, ``word``, ``cnt``.
 
     Rows more than 21 days late are ignored; every other row counts whenever it
-    arrives. The watermark lets Spark drop the state of hours that can no
-    longer receive rows.
+    arrives, also after rows of much later hours.
     """
+    stops = tokens.stop_list(stopwords)
+
+    def count(lines: DataFrame) -> DataFrame:
+        hours = lines.withColumn("window_start", F.window("published_at", "1 hour").start)
+        toks = tokens.remove_stopwords(tokens.tokenize(hours, keep=("window_start",)), stops)
+        return tokens.count_words(tokens.drop_empty(toks), keys=("window_start", "word"))
+
     lines = within_lateness(read_stream(spark, folder, TITLE_STREAM_SCHEMA, files_per_batch), "published_at")
-    lines = lines.withColumn("event_time", utc_instant(F.col("published_at"))).withWatermark(
-        "event_time", WATERMARK_DELAY
-    )
-    toks = tokens.drop_empty(
-        tokens.remove_stopwords(tokens.tokenize(lines, keep=("event_time",)), tokens.stop_list(stopwords))
-    )
-    counts = toks.groupBy(F.window("event_time", "1 hour").alias("w"), "word").agg(
-        F.count(F.lit(1)).cast("bigint").alias("cnt")
-    )
-    rows = counts.select(utc_wall_clock(F.col("w.start")).alias("window_start"), "word", "cnt")
-    store = VersionedTable(spark, f"{work_dir}/hourly", "window_start timestamp_ntz, word string, cnt bigint")
-    run_to_store(rows, store, replace_by_key(["window_start", "word"]), f"{work_dir}/checkpoint")
-    return store.current()
+    log = CountLog(spark, f"{work_dir}/hourly", "window_start timestamp_ntz, word string")
+    add_to_log(lines, log, count, f"{work_dir}/checkpoint")
+    return log.current()
 
 
 def trending_words(hourly: DataFrame, n: int = 5, window_hours: int = 24) -> DataFrame:

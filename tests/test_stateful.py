@@ -6,6 +6,7 @@ import pytest
 
 from tallyrank.plans import links, stateful, titles
 from tallyrank.sources import paths, store
+from tests.helpers import title_rows
 
 
 def _bag(df):
@@ -66,14 +67,21 @@ def test_round_trips(spark, small, tmp_path):
     )
 
 
-def test_versioned_table_skips_committed_batches(spark, tmp_path):
-    table = store.VersionedTable(spark, str(tmp_path / "t"), "k string, cnt bigint")
-    delta = spark.createDataFrame([("a", 1)], "k string, cnt bigint")
-
-    def add(cur):
-        return cur.unionByName(delta).groupBy("k").sum("cnt").withColumnRenamed("sum(cnt)", "cnt")
-
-    assert table.commit(1, add)
-    assert not table.commit(1, add)
-    assert table.commit(2, add)
-    assert [tuple(r) for r in table.current().collect()] == [("a", 2)]
+def test_rows_arriving_late_on_a_stored_day_are_counted(spark, tmp_path, make_tables):
+    rows = title_rows(["red fox", "blue", "red"], day_step=1)
+    work = str(tmp_path / "work")
+    stateful.incremental_word_count_merge(spark, make_tables("first", title_lines=rows), work)
+    late = (9, "t", 9, "green", rows[0][4], rows[0][5])
+    got = stateful.incremental_word_count_merge(spark, make_tables("second", title_lines=[*rows, late]), work)
+    assert {r.word: r.cnt for r in got.collect()} == {"red": 2, "fox": 1, "blue": 1, "green": 1}
+    log = store.ArrivalLog(spark, f"{work}/word_counts", "word string, cnt bigint")
+    assert {day: n for day, (n, _) in log.days().items()} == {20260105: 2, 20260106: 1, 20260107: 1}
+
+
+def test_count_log_adds_each_batch_once_and_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLD_AFTER", 2)
+    log = store.CountLog(spark, str(tmp_path / "t"), "k string")
+    one = spark.createDataFrame([("a", 1)], "k string, cnt bigint")
+    assert [log.add(batch, one) for batch in (0, 0, 1, 2, 3, 4, 4)] == [True, False, True, True, True, True, False]
+    assert log.folded.committed() == [1, 3]
+    assert [tuple(r) for r in log.current().collect()] == [("a", 5)]

@@ -44,13 +44,16 @@ def test_word_count_stream_restarts(spark, tmp_path, make_tables):
     assert _bag(got) == _bag(titles.title_word_count(spark, folder))
 
 
-def test_hourly_counts_ignore_rows_beyond_lateness(spark, tmp_path):
+def test_hourly_counts_keep_all_rows_but_the_late_ones(spark, tmp_path):
     stream_dir, work = str(tmp_path / "in"), str(tmp_path / "work")
-    rows = _titles(0, ["alpha"]) + _titles(30, ["beta"]) + _titles(31, ["gamma"], lag_days=25)
-    _deliver(spark, rows, TITLE_STREAM_SCHEMA, stream_dir, "all")
+    far = [(1, "t.txt", 1, "future", T + datetime.timedelta(days=4000), T)]
+    _deliver(spark, far + _titles(0, ["alpha alpha", "alpha"]), TITLE_STREAM_SCHEMA, stream_dir, "a")
+    _deliver(spark, _titles(30, ["beta"]) + _titles(31, ["gamma"], lag_days=25), TITLE_STREAM_SCHEMA, stream_dir, "b")
+    _deliver(spark, _titles(1, ["alpha"], lag_days=1), TITLE_STREAM_SCHEMA, stream_dir, "c")
     stops = spark.createDataFrame([], "entry_no bigint, word string")
-    got = {r.word for r in title_streams.hourly_word_count_stream(spark, stream_dir, stops, work).collect()}
-    assert got == {"alpha", "beta"}
+    got = title_streams.hourly_word_count_stream(spark, stream_dir, stops, work, files_per_batch=1)
+    day = datetime.timedelta(days=1)
+    assert {tuple(r) for r in got.collect()} == {(T, "alpha", 4), (T + 30 * day, "beta", 1), (T + 4000 * day, "future", 1)}
 
 
 def test_in_degree_stream_restarts_and_quarantines(spark, tmp_path, make_tables):
