@@ -303,24 +303,36 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return judged.where("known").select("doc", "start", "n").unionByName(found)
 
 
-def _cut(text: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
-    out = []
+def _remaining(text: bytes, starts: np.ndarray, counts: np.ndarray) -> tuple[int, int, bytes]:
+    """Bytes removed, runs of removed bytes, and the bytes kept, given where repeated strings start."""
+    data = np.frombuffer(text, np.uint8)
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, np.minimum(starts, len(data)), 1)
+    np.add.at(change, np.minimum(starts + counts + LENGTH - 1, len(data)), -1)
+    gone = np.cumsum(change[:-1]) > 0
+    return int(gone.sum()), int(np.count_nonzero(np.diff(np.r_[False, gone].view(np.int8)) == 1)), data[~gone].tobytes()
+
+
+def _each_cut(text: pa.Array, starts: pa.Array, counts: pa.Array) -> Iterator[tuple[int, int, bytes] | None]:
     for t, s, n in zip(text.cast(pa.binary()), starts, counts):
-        if not t.is_valid or not s.is_valid:
-            out.append(None)
-            continue
-        data = np.frombuffer(t.as_py(), np.uint8)
-        first = s.values.to_numpy()
-        change = np.zeros(len(data) + 1, np.int32)
-        np.add.at(change, np.minimum(first, len(data)), 1)
-        np.add.at(change, np.minimum(first + n.values.to_numpy() + LENGTH - 1, len(data)), -1)
-        gone = np.cumsum(change[:-1]) > 0
-        out.append({
-            "removed": int(gone.sum()),
-            "spans": int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (gone[0] if len(gone) else 0)),
-            "kept": data[~gone].tobytes(),
-        })
-    return pa.array(out, pa.struct([("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())]))
+        yield _remaining(t.as_py(), s.values.to_numpy(), n.values.to_numpy()) if t.is_valid and s.is_valid else None
+
+
+def _cut(text: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
+    kind = pa.struct([("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())])
+    return pa.array([c and dict(zip(("removed", "spans", "kept"), c)) for c in _each_cut(text, starts, counts)], kind)
+
+
+def _cut_text(text: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
+    return pa.array([c and c[2].decode("utf-8", "ignore") for c in _each_cut(text, starts, counts)], pa.string())
+
+
+def _with_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with the repeated ranges of each document as the lists ``__starts`` and ``__counts``, null if none."""
+    ranges = repeated_ranges(docs, id_col, text_col).groupBy(F.col("doc").alias("__doc")).agg(
+        F.collect_list("start").alias("__starts"), F.collect_list("n").alias("__counts")
+    )
+    return docs.join(ranges, F.col(id_col).cast("bigint") == F.col("__doc"), "left").drop("__doc")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -331,10 +343,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty, a row without id keeps its whole text, and rows with the same id count as
     one document, cut alike. A column of ``docs`` named ``repeats`` is replaced.
     """
-    ranges = repeated_ranges(docs, id_col, text_col).groupBy("doc").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")
-    )
-    ranges = ranges.select(F.col("doc").alias("__doc"), F.col("starts").alias("__starts"), F.col("counts").alias("__counts"))
     cut = F.arrow_udf(_cut, "struct<removed: bigint, spans: bigint, kept: binary>")
     text = F.when(F.col("__starts").isNotNull(), F.col(text_col))
     whole = F.struct(
@@ -342,19 +350,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.lit(0).cast("bigint").alias("spans"),
         F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("kept"),
     )
-    return (
-        docs.join(ranges, F.col(id_col).cast("bigint") == F.col("__doc"), "left")
-        .withColumn("repeats", F.coalesce(cut(text, F.col("__starts"), F.col("__counts")), whole))
-        .drop("__doc", "__starts", "__counts")
-    )
+    found = _with_ranges(docs, id_col, text_col)
+    return found.withColumn("repeats", F.coalesce(cut(text, "__starts", "__counts"), whole)).drop("__starts", "__counts")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text; a character that a cut splits goes with it. Null texts stay null."""
-
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
-
-    decode.__annotations__ = {"kept": pa.Array, "return": pa.Array}
-    cut = F.arrow_udf(decode, "string")(F.when(F.col("repeats.removed") > 0, F.col("repeats.kept")))
-    return remove_repeats(docs, id_col, text_col).withColumn(text_col, F.coalesce(cut, text_col)).select(docs.columns)
+    cut = F.arrow_udf(_cut_text, "string")
+    text = F.when(F.col("__starts").isNotNull(), F.col(text_col))
+    found = _with_ranges(docs, id_col, text_col)
+    return found.withColumn(text_col, F.coalesce(cut(text, "__starts", "__counts"), text_col)).select(docs.columns)

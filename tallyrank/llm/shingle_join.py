@@ -34,7 +34,7 @@ from tallyrank.llm.shingles import in_batches, mixed, shingle_sets
 from tallyrank.operators.components import connected_components
 
 BITS = 1024  # of a bitmap signature
-SEEDS = 6
+SEEDS = 8
 
 
 def _band(n: int, percent: int) -> int:
@@ -43,35 +43,42 @@ def _band(n: int, percent: int) -> int:
 
 @lru_cache(maxsize=None)
 def _scheme(band: int, percent: int) -> tuple[int, int]:
-    """Parts of a band's tile scheme, and how many of them may be empty without risk.
+    """Parts of a band's tile scheme, and how many of them may be thin without risk; 0 parts if only equal sets link.
 
     The greater of two linked sets lies in the band. Sets of sizes a and b that
     overlap by p percent differ in at most (a + b) (100 - p) / (100 + p) shingles.
     """
     top = band if percent == 100 else math.ceil((100 / percent) ** (band + 1)) + 1
     differ = 2 * top * (100 - percent) // (100 + percent)
-    spare = 1 + differ // 64 if differ else 0
-    return differ + 1 + spare, spare
+    spare = 1 + differ // 3
+    return (differ + 1 + spare, spare) if differ else (0, 0)
 
 
 def _tile_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles of one set of shingles: one for each part of its own band's and the next band's scheme."""
+    """Keys of the tiles of one set of shingles: one for each part of its own band's and the next band's scheme.
+
+    Thin parts, with one shingle or none, have no tile: common shingles would fill them with unrelated documents.
+    """
     own = _band(len(values), percent)
     keys = []
     for band in (own, own + 1) if percent < 100 else (own,):
         parts, spare = _scheme(band, percent)
+        if not parts:
+            continue
         for seed in range(SEEDS):
-            # Sets that agree on empty parts only have more than ``spare`` of them, both; they meet under another seed.
+            # Linked sets agree on more than ``spare`` parts. If all of these are thin, both sets
+            # have so many thin parts and go on to another seed. Small sets may need single shingles at last.
             order = np.sort(mixed(values + np.uint64(seed))) if seed else values
             part = ((order >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             label = part[first] + np.uint64((band * SEEDS + seed) << 32)
-            keys.append(mixed(np.add.reduceat(mixed(order), first) ^ mixed(label)))
-            if parts - len(first) <= spare:
+            full = np.diff(np.r_[first, len(order)]) > (seed < SEEDS // 2)
+            keys.append(mixed(np.add.reduceat(mixed(order), first) ^ mixed(label))[full])
+            if parts - np.count_nonzero(full) <= spare:
                 break
         else:
             keys.append(mixed(np.array([band], np.uint64)))
-    return np.concatenate(keys)
+    return np.concatenate(keys) if keys else values[:0]
 
 
 def _find_tiles(words: int, percent: int):
