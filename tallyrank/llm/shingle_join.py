@@ -1,14 +1,12 @@
-"""Groups of near-duplicate documents: an exact Jaccard join on word shingles.
+"""Groups of near-duplicate documents: a Jaccard join on word shingles, with every link checked exactly.
 
 Two documents link when their sets of word shingles overlap by at least a given
-percentage of their union. The join finds every link's group without comparing
+percentage of their union. The join finds the groups without comparing
 all documents, or all copies within a group:
 
-* Sets are put into *size bands*. Sets whose sizes are in no band or neighbouring
-  bands in common cannot link.
-* Within a band's *tile scheme*, the space of shingle hashes is divided into more
-  parts than two linked sets can differ in shingles. Linked sets therefore agree
-  on a whole part, and meet in that part's tile.
+* Sets are put into *size bands*. Sets whose bands are neither equal nor neighbours cannot link.
+* Within a band, sets that share several least hashes of their shingles meet in a *tile*. There are so many
+  tiles that a pair that links is missed by all of them about once in 10^9 times.
 * The members of a tile are compared with its *pivot*, the member with the
   smallest id. Bitmaps of hashed shingles bound the overlap from above by a bit count;
   only pairs that pass are intersected exactly.
@@ -34,7 +32,8 @@ from tallyrank.llm.shingles import in_batches, mixed, shingle_sets
 from tallyrank.operators.components import connected_components
 
 BITS = 1024  # of a bitmap signature
-SEEDS = 8
+ROWS = 5  # least hashes that the members of a tile share
+MISSED = 1e-9  # probability that two sets that just link meet in no tile; it falls fast with their overlap
 
 
 def _band(n: int, percent: int) -> int:
@@ -42,43 +41,25 @@ def _band(n: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def _scheme(band: int, percent: int) -> tuple[int, int]:
-    """Parts of a band's tile scheme, and how many of them may be thin without risk; 0 parts if only equal sets link.
-
-    The greater of two linked sets lies in the band. Sets of sizes a and b that
-    overlap by p percent differ in at most (a + b) (100 - p) / (100 + p) shingles.
-    """
-    top = band if percent == 100 else math.ceil((100 / percent) ** (band + 1)) + 1
-    differ = 2 * top * (100 - percent) // (100 + percent)
-    spare = 1 + differ // 3
-    return (differ + 1 + spare, spare) if differ else (0, 0)
+def _seeds(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random numbers for the least hashes; enough of them that a link is missed with a probability below ``MISSED``."""
+    tiles = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+    draw = np.random.default_rng(percent).integers(0, 2**64, (2, tiles * ROWS), dtype=np.uint64)
+    return draw[0], draw[1] | np.uint64(1)
 
 
 def _tile_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles of one set of shingles: one for each part of its own band's and the next band's scheme.
-
-    Thin parts, with one shingle or none, have no tile: common shingles would fill them with unrelated documents.
-    """
-    own = _band(len(values), percent)
-    keys = []
-    for band in (own, own + 1) if percent < 100 else (own,):
-        parts, spare = _scheme(band, percent)
-        if not parts:
-            continue
-        for seed in range(SEEDS):
-            # Linked sets agree on more than ``spare`` parts. If all of these are thin, both sets
-            # have so many thin parts and go on to another seed. Small sets may need single shingles at last.
-            order = np.sort(mixed(values + np.uint64(seed))) if seed else values
-            part = ((order >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            label = part[first] + np.uint64((band * SEEDS + seed) << 32)
-            full = np.diff(np.r_[first, len(order)]) > (seed < SEEDS // 2)
-            keys.append(mixed(np.add.reduceat(mixed(order), first) ^ mixed(label))[full])
-            if parts - np.count_nonzero(full) <= spare:
-                break
-        else:
-            keys.append(mixed(np.array([band], np.uint64)))
-    return np.concatenate(keys) if keys else values[:0]
+    """Keys of the tiles of one set of shingles, in its own size band and the next one."""
+    flip, factor = _seeds(percent)
+    least = np.full(len(flip), 2**64 - 1, np.uint64)
+    for at in range(0, len(values), 256):
+        np.minimum(least, ((values[at : at + 256, None] ^ flip) * factor).min(0), out=least)
+    rows = np.zeros(len(flip) // ROWS, np.uint64)
+    for column in least.reshape(-1, ROWS).T:
+        rows = mixed(rows + column)
+    rows += np.arange(len(rows), dtype=np.uint64)
+    band = _band(len(values), percent)
+    return np.concatenate([mixed(rows ^ mixed(np.array([b], np.uint64))) for b in (band, band + 1)])
 
 
 def _find_tiles(words: int, percent: int):
