@@ -114,11 +114,11 @@ def write_keys(df: DataFrame, path: str, key: str) -> None:
 
 
 def read_pairs(spark: SparkSession, path: str, key: str, value: str, key_type: str = "string") -> DataFrame:
-    """Read ``key<TAB>value`` lines, splitting each line at its first tab only."""
-    parts = F.split(F.col("line"), "\t", 2)
+    """Read ``key<TAB>value`` lines, splitting each line at its last tab: a key may hold tabs, a number does not."""
+    number = F.substring_index("line", "\t", -1)
     return read_lines(spark, path).select(
-        parts.getItem(0).cast(key_type).alias(key),
-        parts.getItem(1).cast("bigint").alias(value),
+        F.col("line").substr(F.lit(1), F.length("line") - F.length(number) - 1).cast(key_type).alias(key),
+        number.cast("bigint").alias(value),
     )
 
 

@@ -75,3 +75,9 @@ def test_file_names_keep_a_plus_sign(spark, tmp_path):
     (tmp_path / "a+b c.txt").write_text("one\ntwo\n")
     rows = text_files.read_numbered_lines(spark, str(tmp_path)).collect()
     assert {tuple(r) for r in rows} == {("a+b c.txt", 1, "one"), ("a+b c.txt", 2, "two")}
+
+
+def test_keys_with_tabs_are_read_back(spark, tmp_path):
+    rows = [("", 1), ("a\tb", 2), ("\t", 3), ("plain", 4)]
+    text_files.write_pairs(spark.createDataFrame(rows, "word string, cnt bigint"), str(tmp_path / "out"), "word", "cnt")
+    assert {tuple(r) for r in text_files.read_pairs(spark, str(tmp_path / "out"), "word", "cnt").collect()} == set(rows)
