@@ -1,44 +1,22 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join helpers that keep broadcasts behind a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Side inputs (stop lists, leagues) are broadcast only when the files they are
-# derived from total at most this many bytes, the measure Spark's planner uses.
+# Side inputs (stop lists, leagues) are broadcast up to this size in memory.
 SIDE_INPUT_MAX_BYTES = 32 * 1024 * 1024
-# Without input files (data built in memory), the bound is a row count instead.
-SIDE_INPUT_ROW_LIMIT = 1_000_000
+ROW_BYTES = 64  # what a row takes in a join's hash table besides its values
 
 
-def _input_bytes(df: DataFrame) -> int | None:
-    files = list(df.inputFiles())
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = SIDE_INPUT_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows are measured to be small, else ``df`` unchanged.
 
-
-def broadcast_if_bounded(
-    df: DataFrame, max_bytes: int = SIDE_INPUT_MAX_BYTES, max_rows: int = SIDE_INPUT_ROW_LIMIT
-) -> DataFrame:
-    """``broadcast(df)`` when its size is provably small, else ``df`` unchanged.
-
-    ``df`` derived from files by filters, projections and de-duplication is no
-    larger than those files, so their total length bounds it without running a
-    job. Above the bound the planner's shuffle join (with adaptive skew handling)
-    takes over.
+    The length of input files says little about memory, as repeated values take
+    next to no room in Parquet. So one aggregation adds up the length of the rows themselves.
+    Above the bound the planner's shuffle join (with adaptive skew handling) takes over.
     """
-    size = _input_bytes(df)
-    if size is not None:
-        return F.broadcast(df) if size <= max_bytes else df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    row = F.octet_length(F.to_json(F.struct(*df.columns))) + ROW_BYTES
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -62,10 +62,10 @@ def rank_by_smaller(
 
     Ties share a rank and leave a gap (a 0-based competition rank). Rather than
     sorting all rows in one window, it counts rows per distinct value, takes a
-    running total over that histogram and joins it back. The histogram has at
-    most one row per distinct value per group; for in-degrees that is below
-    sqrt(2 * links) + 1 rows, which bounds what is broadcast. ``distinct_out``,
-    if given, receives the number of distinct values in the group.
+    running total over that histogram and joins it back. ``value`` has to be a
+    count: k distinct counts stand for at least k * (k - 1) / 2 things counted, so the
+    histogram of in-degrees has below sqrt(2 * links) + 1 rows, which bounds what is
+    broadcast. ``distinct_out``, if given, receives the number of distinct values in the group.
     """
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
     ordered = Window.partitionBy(*groups).orderBy(value)

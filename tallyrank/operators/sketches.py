@@ -45,16 +45,13 @@ def count_min_estimates(df: DataFrame, col: str, depth: int = 5, width: int = 81
     The sketch (``depth * width`` rows) is the broadcast side of the lookup.
     """
     rows = F.array(*[F.lit(i) for i in range(depth)])
-    cells = (
-        df.select(F.explode(rows).alias("row"), F.col(col).alias("_v"))
-        .select("row", F.pmod(F.xxhash64(F.col("row"), F.col("_v")), F.lit(width)).alias("cell"))
-        .groupBy("row", "cell")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    values = df.select(F.col(col).alias("_v")).distinct()
-    probes = values.select("_v", F.explode(rows).alias("row")).withColumn(
+    # Both sides of the lookup start from the same counts, whose shuffle Spark reuses; the
+    # filter keeps the count in both, without which their plans would differ.
+    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
+    probes = counts.select("_v", "_n", F.explode(rows).alias("row")).withColumn(
         "cell", F.pmod(F.xxhash64(F.col("row"), F.col("_v")), F.lit(width))
     )
+    cells = probes.groupBy("row", "cell").agg(F.sum("_n").alias("c"))
     return (
         probes.join(F.broadcast(cells), ["row", "cell"])
         .groupBy("_v")

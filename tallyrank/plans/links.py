@@ -199,17 +199,12 @@ def page_in_degree_distinct_sources(spark: SparkSession, tables_dir: str) -> Dat
 
     Sources carry a null partner, so every page appears; self-links carry a null too.
     """
-    lines = _links(spark, tables_dir)
-    pairs = graph.link_pairs(lines).select(
-        F.col("target_id").alias("page_id"),
+    mentions = graph.mention_rows(_links(spark, tables_dir)).where("valid")
+    pairs = mentions.select(
+        F.coalesce("target_id", "page_id").alias("page_id"),
         F.when(F.col("page_id") != F.col("target_id"), F.col("page_id")).alias("src"),
     )
-    sources = graph.parse_links(lines, keep=()).select("page_id", F.lit(None).cast("bigint").alias("src"))
-    return (
-        pairs.unionByName(sources)
-        .groupBy("page_id")
-        .agg(F.count_distinct("src").cast("bigint").alias("sources"))
-    )
+    return pairs.groupBy("page_id").agg(F.count_distinct("src").cast("bigint").alias("sources"))
 
 
 def page_out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:

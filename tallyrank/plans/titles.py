@@ -124,7 +124,7 @@ def title_word_count_custom_delimiters(spark: SparkSession, tables_dir: str) ->
 
 def title_word_count_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts where each line id counts once (redelivered rows are identical copies)."""
-    lines = tables.title_lines(spark, tables_dir).select("line_id", "line").dropDuplicates(["line_id"])
+    lines = tables.title_lines(spark, tables_dir).select("line_id", "line").distinct()
     return tokens.count_words(kept_tokens(spark, tables_dir, lines=lines))
 
 
@@ -194,7 +194,7 @@ def stopword_candidates(spark: SparkSession, tables_dir: str, f: float = 0.01) -
         tables.title_lines(spark, tables_dir)
         .select("line_id", "line")
         .where(F.col("line").isNotNull())
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     total = lines.count()
     toks = tokens.drop_empty(tokens.tokenize(lines, keep=("line_id",)))
