@@ -138,3 +138,25 @@ def test_licences_found_inside_texts(spark):
     assert sorted((r.name, r.license) for r in got) == sorted((name, name) for name, _ in rows if name)
     assert all(r.containment >= 0.8 for r in got)
     assert license_notices(spark.createDataFrame(rows, "name string, text string").where(F.lit(False)), id_col="name").count() == 0
+
+
+def test_licences_told_apart_by_name_and_version(spark):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    want = {  # made-up notices
+        "Licensed under the MIT License": "mit-line",
+        "This tool is distributed under the terms of the MIT license.": "mit-line",
+        "licensed under the GNU General Public License, version 2": "gpl-2-line",
+        "licensed under the GNU General Public License, version 3": "gpl-3-line",
+        "Released under the LGPL v2.1": "lgpl-2.1-line",
+        "Available under the Mozilla Public License 2.0": "mpl-2.0-line",
+        "SPDX-License-Identifier: ISC": "isc-line",
+        "Text licensed under CC BY-SA 4.0": "cc-by-sa-4.0-line",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0-line",
+        header.format("General Public License", 2): "gpl-2",
+        header.format("General Public License", 3): "gpl-3",
+        header.format("Lesser General Public License", "2.1"): "lgpl-2.1",
+        header.format("Affero General Public License", 3): "agpl-3",
+        "We read about the General Public and its license": None,
+    }
+    got = license_notices(spark.createDataFrame([(text, f"Intro. {text}\nMore words follow here.") for text in want], "name string, text string"), id_col="name")
+    assert sorted((r.name, r.license) for r in got.collect()) == sorted((text, name) for text, name in want.items() if name)
