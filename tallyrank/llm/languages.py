@@ -8,7 +8,6 @@ the count times the logarithm of the sample's length estimates the cross entropy
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,19 +18,22 @@ from pyspark.sql import functions as F
 from tallyrank.llm.tokens import by_bytes
 
 SAMPLE = 20_000  # letters and word gaps learned per language
-LETTERS = 62  # most frequent letters told apart; all others end a phrase
 STRETCH = 256  # symbols parsed in one go; a phrase ends at the latest there
 UNKNOWN = "und"
+WIDTH = 64  # columns of the table for the gap and a language's most frequent letters; its other letters have a hash table
+_NEW, _RARE = WIDTH - 2, WIDTH - 1  # columns of letters outside the sample, and of those in the hash table
 _BREAK = 1 << 30
+_POINTS = 0x34000  # code points above these are no letters
+_FACTOR = np.int64(-0x61C8864680B583EB)  # spreads keys over a table of transitions
 
 
 def _letters() -> np.ndarray:
-    """Which code points of the Basic Multilingual Plane are letters."""
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+    """Which code points are letters."""
+    return np.array([chr(c).isalpha() for c in range(_POINTS)])
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32), (1 << 16) - 1)
+    return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32), _POINTS - 1)
 
 
 def _symbols(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -41,9 +43,8 @@ def _symbols(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return out[keep]
 
 
-def automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``symbols``: state x symbol -> state, -1 where none."""
-    go = np.full((2 * len(symbols) + 2, width), -1, np.int32)
+def automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton of ``symbols``: for each state, the next one by symbol."""
     moves: list[dict[int, int]] = [{}]
     link, length = [-1], [0]
     last = 0
@@ -70,38 +71,108 @@ def automaton(symbols: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    for state, to in enumerate(moves):
-        go[state, list(to)] = list(to.values())
-    return go[: len(moves)]
+    return moves
+
+
+class Transitions:
+    """A hash table from state and symbol to the next state, for letters that are too many for a column each."""
+
+    def __init__(self, keys: np.ndarray, to: np.ndarray):
+        bits = max(int(2 * len(keys)).bit_length(), 1)
+        self.shift = np.int64(64 - bits)
+        self.mask = np.int64((1 << bits) - 1)
+        self.keys = np.full(1 << bits, -1, np.int64)
+        self.to = np.full(1 << bits, -1, np.int32)
+        slot = self._slots(keys)
+        while len(keys):  # those that find their slot taken try the next one
+            free = np.flatnonzero(self.keys[slot] < 0)
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot] == keys
+            self.to[slot[placed]] = to[placed]
+            keys, to, slot = keys[~placed], to[~placed], (slot[~placed] + 1) & self.mask
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _FACTOR) >> self.shift) & self.mask
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The next states, -1 where there is none."""
+        slot = self._slots(keys)
+        met = self.keys[slot]
+        out = self.to[slot]
+        rest = np.flatnonzero((met != keys) & (met >= 0))
+        out[met != keys] = -1
+        keys, slot = keys[rest], slot[rest]
+        while len(rest):
+            slot = (slot + 1) & self.mask
+            met = self.keys[slot]
+            same = met == keys
+            out[rest[same]] = self.to[slot[same]]
+            on = ~same & (met >= 0)
+            rest, keys, slot = rest[on], keys[on], slot[on]
+        return out
 
 
 class LanguageModel:
-    """Suffix automata of several languages, as one table that also restarts a phrase where none goes on."""
+    """Suffix automata of several languages, as one table that also restarts a phrase where none goes on.
+
+    Each letter that occurs in a sample is a symbol of its own.
+    """
 
     def __init__(self, samples: dict[str, str]):
         self.names = sorted(samples)
         codes = {name: _code_points(samples[name]) for name in self.names}
         letters = _letters()
-        seen: Counter[int] = Counter()
+        seen = np.zeros(_POINTS, bool)
         for c in codes.values():
-            seen.update(c[letters[c]].tolist())
-        self.table = np.where(letters, LETTERS + 1, 0).astype(np.int32)
-        for i, (c, _) in enumerate(seen.most_common(LETTERS), 1):
-            self.table[c] = i
-        self.width = LETTERS + 2
+            seen[c] = True
+        seen &= letters
+        self.symbols = int(seen.sum()) + 2
+        self.table = np.where(letters, self.symbols - 1, 0).astype(np.int32)  # the last symbol is in no sample
+        self.table[seen] = np.arange(1, self.symbols - 1)
+        self.column = np.full((len(self.names), self.symbols), _NEW, np.int32)
         tables, self.roots, self.cost = [], [], []
+        keys, to = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         states = 0
-        for name in self.names:
+        for column, name in zip(self.column, self.names):
             symbols = _symbols(codes[name], self.table)[:SAMPLE]
-            go = automaton(symbols.tolist(), self.width)
-            go[:, LETTERS + 1] = -1
+            moves = automaton(symbols.tolist())
+            count = np.bincount(symbols, minlength=self.symbols)
+            count[0] = 0
+            order = np.argsort(-count, kind="stable")[: np.count_nonzero(count)]
+            column[order] = np.minimum(np.arange(1, len(order) + 1), _NEW)
+            column[order[_NEW - 1 :]] = _RARE
+            column[0] = 0
+            source = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
+            symbol = np.array([c for m in moves for c in m], np.int64)
+            target = np.array([t for m in moves for t in m.values()], np.int64)
+            rare = column[symbol] == _RARE
+            keys.append((source[rare] + states) * self.symbols + symbol[rare])
+            to.append(((target[rare] + states) * WIDTH).astype(np.int32))
+            go = np.full((len(moves), WIDTH), -1, np.int64)
+            go[source[~rare], column[symbol[~rare]]] = target[~rare]
             start = np.where(go[0] < 0, 0, go[0])
-            go = np.where(go < 0, (start + states) * self.width + _BREAK, (go + states) * self.width)
+            go = np.where(go < 0, (start + states) * WIDTH + _BREAK, (go + states) * WIDTH)
             tables.append(go.astype(np.int32))
-            self.roots.append(states * self.width)
+            self.roots.append(states * WIDTH)
             self.cost.append(np.log2(max(len(symbols), 2)))
             states += len(go)
         self.go = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+        self.rare = Transitions(np.concatenate(keys), np.concatenate(to))
+        self.has_rare = (self.column == _RARE).any(0)
+
+    def _step(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The next state for each language and text, plus ``_BREAK`` where a phrase ends."""
+        column = self.column[:, symbols]
+        to = self.go[state + column]
+        if self.has_rare[symbols].any():
+            language, text = np.nonzero(column == _RARE)
+            symbol = symbols[text].astype(np.int64)
+            found = self.rare.find(state[language, text].astype(np.int64) // WIDTH * self.symbols + symbol)
+            ends = found < 0
+            root = np.array(self.roots, np.int64)[language[ends]] // WIDTH
+            found[ends] = self.rare.find(root * self.symbols + symbol[ends]) + _BREAK
+            to[language, text] = found
+        return to
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text and language, the bits its phrases take; and the letters and gaps of each text that has letters (else 0)."""
@@ -124,7 +195,7 @@ class LanguageModel:
         for symbols, n in zip(grid, running.tolist()):
             if not n:
                 break
-            to = self.go[state[:, :n] + symbols[:n]]
+            to = self._step(state[:, :n], symbols[:n])
             phrases[:, :n] += to >> 30
             state[:, :n] = to & (_BREAK - 1)
         bits = np.stack([np.bincount(text, p, len(texts)) * c for p, c in zip(phrases, self.cost)], 1)

@@ -103,6 +103,18 @@ def test_languages_of_unseen_texts(spark):
     assert [r.name for r in none] == ["und"]
 
 
+def test_languages_with_many_letters_and_scripts(spark):
+    rng = random.Random(12)
+    first = {"latin": (0x61, 26), "greek": (0x3B1, 17), "georgian": (0x10D0, 33), "armenian": (0x561, 38), "han": (0x4E00, 900), "adlam": (0x1E922, 34)}
+    words = {lang: ["".join(chr(at + rng.randrange(n)) for _ in range(4)) for _ in range(300)] for lang, (at, n) in first.items()}  # made-up words
+    prose = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    sizes = dict(zip(first, (900, 800, 150, 60, 300, 100)))
+    model = learn_languages(spark.createDataFrame([(lang, prose(lang, n)) for lang, n in sizes.items() for _ in range(5)], "lang string, text string"))
+    rows = [(lang, prose(lang, 12)) for lang in first for _ in range(10)]
+    got = identify_languages(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    assert all(r.language.name == r.lang and r.language.score > 0.5 for r in got)
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(7)
     unary, change = rng.normal(size=4), rng.normal(size=(2, 2))
