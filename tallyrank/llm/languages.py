@@ -43,6 +43,18 @@ def _symbols(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return out[keep]
 
 
+def _sample(parts: list[np.ndarray]) -> np.ndarray:
+    """``SAMPLE`` symbols from the starts of several texts, equally many from each, or more where others are short."""
+    taken: list[np.ndarray] = []
+    room = SAMPLE
+    for i, part in enumerate(sorted(parts, key=len)):
+        part = part[: max(room // (len(parts) - i) - 1, 0)]
+        taken += [part, np.zeros(1, part.dtype)]
+        room -= len(part) + 1
+    out = np.concatenate(taken)
+    return out[(out != 0) | np.r_[True, out[:-1] != 0]]
+
+
 def automaton(symbols: list[int]) -> list[dict[int, int]]:
     """Transitions of the suffix automaton of ``symbols``: for each state, the next one by symbol."""
     moves: list[dict[int, int]] = [{}]
@@ -118,13 +130,13 @@ class LanguageModel:
     Each letter that occurs in a sample is a symbol of its own.
     """
 
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: dict[str, list[str]]):
         self.names = sorted(samples)
-        codes = {name: _code_points(samples[name]) for name in self.names}
+        codes = {name: [_code_points(text) for text in samples[name]] for name in self.names}
         letters = _letters()
         seen = np.zeros(_POINTS, bool)
         for c in codes.values():
-            seen[c] = True
+            seen[np.concatenate(c)] = True
         seen &= letters
         self.symbols = int(seen.sum()) + 2
         self.table = np.where(letters, self.symbols - 1, 0).astype(np.int32)  # the last symbol is in no sample
@@ -134,7 +146,7 @@ class LanguageModel:
         keys, to = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         states = 0
         for column, name in zip(self.column, self.names):
-            symbols = _symbols(codes[name], self.table)[:SAMPLE]
+            symbols = _sample([_symbols(c, self.table) for c in codes[name]])
             moves = automaton(symbols.tolist())
             count = np.bincount(symbols, minlength=self.symbols)
             count[0] = 0
@@ -203,22 +215,26 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", docs_per_language: int = 40) -> LanguageModel:
-    """A model from ``docs_per_language`` documents of each language, chosen by the hash of their text.
+    """A model from ``docs_per_language`` distinct texts of each language, chosen by their hash.
 
     At most that many texts per language reach the driver, and of these ``SAMPLE`` symbols are
-    learned. Rows without language, or whose text has no letter, are left out.
+    learned, in equal shares. Rows without language, or whose text has no letter, are left out.
     """
-    by = Window.partitionBy(lang_col).orderBy(F.xxhash64(text_col))
+    texts = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
+    )
+    by = Window.partitionBy("lang").orderBy("hash")
+    chosen = texts.select("lang", "hash").distinct().withColumn("n", F.row_number().over(by)).where(F.col("n") <= docs_per_language)
     rows = (
-        labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-        .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, 4 * SAMPLE).alias("text"), F.row_number().over(by).alias("n"))
-        .where(F.col("n") <= docs_per_language)
+        texts.join(F.broadcast(chosen), ["lang", "hash"])
+        .groupBy("lang", "n")
+        .agg(F.min(F.substring("text", 1, 4 * SAMPLE)).alias("text"))
         .collect()
     )
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         samples.setdefault(row.lang, []).append(row.text)
-    return LanguageModel({name: "\n".join(texts) for name, texts in samples.items()})
+    return LanguageModel(samples)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

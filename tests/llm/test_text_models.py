@@ -115,6 +115,20 @@ def test_languages_with_many_letters_and_scripts(spark):
     assert all(r.language.name == r.lang and r.language.score > 0.5 for r in got)
 
 
+def test_languages_learned_from_distinct_texts_in_equal_shares(spark):
+    rng = random.Random(13)
+    prose = lambda sounds, n: " ".join("".join(rng.choices(sounds, k=3)) for _ in range(n))
+    one, two = ["ka", "lo", "mi", "tar"], ["ak", "ol", "im", "rat"]  # made-up languages
+    first = lambda texts: spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text")).first().text
+    odd = ["".join(p) + " " for p in itertools.permutations("vwxyz", 4)]
+    copied = [("one", first(odd))] * 3000 + [("one", prose(one, 200)) for _ in range(5)]
+    long = [("two", first(w * 5_000 for w in odd))] + [("two", prose(two, 200)) for _ in range(5)]
+    model = learn_languages(spark.createDataFrame(copied + long, "lang string, text string"))
+    rows = [(lang, prose(sounds, 30)) for lang, sounds in (("one", one), ("two", two)) for _ in range(20)]
+    got = identify_languages(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    assert all(r.language.name == r.lang for r in got)
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(7)
     unary, change = rng.normal(size=4), rng.normal(size=(2, 2))
