@@ -18,7 +18,7 @@ from tallyrank.llm.scratch import saved
 from tallyrank.llm.shingle_join import near_duplicates
 
 LEAST_QUALITY = 0.3
-LEAST_LIKELY = 0.5  # a language's share of likelihood; below it a text fits several or none
+MOST_BREAKS = 0.45  # phrase ends for each letter; random letters have about 0.5, a foreign script nearly 1
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +28,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one recognisable language; texts without letters go."""
+    """Documents that fit a learned language, or several, as very short ones do; texts without letters go."""
     model = learn_languages(docs.where(id_rest("doc_id", 4) != 2))
     scored = identify_languages(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("text")), model)
-    kept = scored.where((F.col("language.name") != UNKNOWN) & (F.col("language.score") >= LEAST_LIKELY))
+    kept = scored.where((F.col("language.name") != UNKNOWN) & (F.col("language.breaks") <= MOST_BREAKS))
     return kept.select("doc.*")
 
 

@@ -238,9 +238,10 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``language``: ``name``, and ``score``, its likelihood against the other languages (0 to 1).
+    """``docs`` with a struct ``language``: ``name``, ``score``, its likelihood against the other languages (0 to 1), and ``breaks``.
 
-    Texts that are null or have no letter get the name ``und`` and score 0, as do all texts
+    ``breaks`` tells how badly the text fits: how often a phrase ends inside it, for each letter and gap (0 to 1).
+    Texts that are null or have no letter get the name ``und``, score 0 and breaks 1, as do all texts
     if nothing was learned. Equal languages: the first by name. An existing column ``language`` is replaced.
     """
 
@@ -248,17 +249,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         for batch in batches:
             names: list[str] = []
             scores: list[float] = []
+            breaks: list[float] = []
             for group in by_bytes(t.as_py() for t in batch.cast(pa.binary())):
                 if not model.names:
                     names += [UNKNOWN] * len(group)
                     scores += [0.0] * len(group)
+                    breaks += [1.0] * len(group)
                     continue
                 bits, size = model.entropies([t.decode("utf-8", "replace") for t in group])
                 best = bits.argmin(1)
                 share = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
                 names += [model.names[b] if n else UNKNOWN for b, n in zip(best.tolist(), size.tolist())]
                 scores += np.where(size > 0, share, 0.0).tolist()
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["name", "score"])
+                phrases = bits.min(1) / np.array(model.cost)[best]
+                breaks += np.where(size > 0, (phrases - 1) / np.maximum(size, 1), 1.0).tolist()
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(breaks, pa.float64())], ["name", "score", "breaks"]
+            )
 
     identify.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn("language", F.arrow_udf(identify, "struct<name: string, score: double>")(F.col(text_col)))
+    return docs.withColumn("language", F.arrow_udf(identify, "struct<name: string, score: double, breaks: double>")(F.col(text_col)))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from tallyrank.llm import packing, pieces
 from tallyrank.llm.languages import identify_languages, learn_languages
 from tallyrank.llm.licenses import TEMPLATES, license_notices
@@ -129,6 +130,15 @@ def test_languages_learned_from_distinct_texts_in_equal_shares(spark):
     assert all(r.language.name == r.lang for r in got)
 
 
+def test_texts_that_fit_several_languages_stay_in_the_corpus(spark):
+    rng = random.Random(14)
+    sounds = {"one": ["ka", "lo", "mi"], "two": ["sa", "il", "om"], "three": ["fa", "ik", "mo"]}  # made-up languages
+    rows = [(lang, " ".join("".join(rng.choices(s, k=3)) for _ in range(100))) for lang, s in sounds.items() for _ in range(20)]
+    rows += [(None, "A."), (None, "щжфы цвхю эъёй"), (None, "12")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == list(range(61))
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(7)
     unary, change = rng.normal(size=4), rng.normal(size=(2, 2))
