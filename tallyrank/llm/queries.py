@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +16,16 @@ from tallyrank.llm.exact_search import largest_products
 from tallyrank.llm.graph_index import build_index, nearest_neighbours
 from tallyrank.llm.languages import identify_languages, learn_languages
 from tallyrank.llm.licenses import license_notices
+from tallyrank.llm.mixing import mixed_sources
 from tallyrank.llm.packing import packed
 from tallyrank.llm.pieces import segmentations
 from tallyrank.llm.quality import learn_quality, score_quality
 from tallyrank.llm.repeated_text import remove_repeats
+from tallyrank.llm.scratch import saved
 from tallyrank.llm.shingle_join import near_duplicates
 from tallyrank.llm.tokens import token_counts
 from tallyrank.llm.vectors import usable
+from tallyrank.llm.whitening import Whitening, fit_whitening, whitened
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -112,3 +116,36 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of 4-word shingles and its group of documents that overlap by 85 percent."""
     groups = near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)
     return groups.select(F.col("doc").alias("doc_id"), F.col("n").cast("bigint").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Whitened embeddings, on components as 1/1024ths: a row for each vector and main axis.
+
+    ``deviation`` is n^2 times a vector's squared distance from the mean, exactly, or null if it exceeds 64 bits.
+    Vectors of another length than the most frequent one are left out.
+    """
+    vectors = usable(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", min_norm=False)
+    whole = saved(vectors.select("id", F.transform("vector", lambda x: F.floor(x * 1024) + 100_000).alias("vector")), "whole_vectors")
+    width = whole.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    rows = whole.where(F.size("vector") == (width.width if width else 0))
+    model = fit_whitening(rows, components)
+    if model is None:
+        model = Whitening(0, [], 0.0, np.zeros(0), np.zeros((0, 0)))
+    apart = F.transform("vector", lambda x, i: (x * model.n - F.get(F.lit(model.sums).cast("array<bigint>"), i)).cast("decimal(19,0)"))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    explained = F.lit((model.variance / model.trace).tolist() if model.trace else []).cast("array<double>")
+    return whitened(rows, model).select("id", squares.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document, when sources weigh 5, 2 and 1 in turn."""
+    mix = mixed_sources(table(spark, tables_dir, "documents"))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
