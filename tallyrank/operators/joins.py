@@ -20,3 +20,16 @@ def broadcast_if_bounded(df: DataFrame, max_bytes: int = SIDE_INPUT_MAX_BYTES) -
     row = F.octet_length(F.to_json(F.struct(*df.columns))) + ROW_BYTES
     size = df.agg(F.sum(row)).first()[0] or 0
     return F.broadcast(df) if size <= max_bytes else df
+
+
+def join_per_key(rows: DataFrame, values: DataFrame, key: str, weight: str, heavy: int = 10_000) -> DataFrame:
+    """``rows`` joined to ``values``, which has one row per ``key``, even if few keys hold most rows.
+
+    ``weight`` says how many rows a key has. Those with more than a ``heavy``-th part of them are fewer than
+    ``heavy``, so they are broadcast; the others are shuffled, and none of them is large. Both inputs are read twice.
+    """
+    total = values.agg(F.sum(weight)).first()[0] or 0
+    large = F.col(weight) > total / heavy
+    few = F.broadcast(values.where(large))
+    rest = rows.join(few.select(key), key, "left_anti").join(values.where(~large), key)
+    return rows.join(few, key).unionByName(rest)

@@ -57,6 +57,7 @@ def rank_by_smaller(
     groups: Sequence[str] = (),
     out: str = "rank",
     distinct_out: str | None = None,
+    small: bool = True,
 ) -> DataFrame:
     """Add ``out`` = number of rows of the same group with a strictly smaller ``value``.
 
@@ -66,6 +67,7 @@ def rank_by_smaller(
     count: k distinct counts stand for at least k * (k - 1) / 2 things counted, so the
     histogram of in-degrees has below sqrt(2 * links) + 1 rows, which bounds what is
     broadcast. ``distinct_out``, if given, receives the number of distinct values in the group.
+    With ``small=False``, for many groups, the planner chooses the join.
     """
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
     ordered = Window.partitionBy(*groups).orderBy(value)
@@ -78,7 +80,8 @@ def rank_by_smaller(
     ]
     if distinct_out is not None:
         cols.append(F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("bigint").alias(distinct_out))
-    return df.join(F.broadcast(hist.select(*cols)), [*groups, value])
+    ranks = hist.select(*cols)
+    return df.join(F.broadcast(ranks) if small else ranks, [*groups, value])
 
 
 def compat_league_ranks(ranked: DataFrame, rank: str = "rank", distinct: str = "distinct_values") -> DataFrame:

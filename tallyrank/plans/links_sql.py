@@ -158,3 +158,57 @@ GROUP BY 1, 2"""
 
 LINK_STREAM_INGEST_SQL = f"""WITH {_PARSED}
 SELECT DISTINCT line_id, page_id, targets, fetched_at FROM parsed"""
+
+_HISTORY = r"""
+crawls AS (SELECT DISTINCT page_id, fetched_at FROM parsed WHERE fetched_at IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER w AS no, lead(fetched_at) OVER w AS next_at FROM crawls
+  WINDOW w AS (PARTITION BY page_id ORDER BY fetched_at)
+),
+held AS (
+  SELECT *, no - row_number() OVER (PARTITION BY page_id, target_id ORDER BY no) AS run
+  FROM (SELECT DISTINCT page_id, fetched_at, target_id FROM pairs WHERE fetched_at IS NOT NULL) JOIN ordered USING (page_id, fetched_at)
+),
+history AS (
+  SELECT page_id, target_id, min(fetched_at) AS valid_from, CASE WHEN bool_or(next_at IS NULL) THEN NULL ELSE max(next_at) END AS valid_to,
+         count(*)::BIGINT AS crawls
+  FROM held GROUP BY page_id, target_id, run
+)
+"""
+
+LINK_HISTORY_SQL = f"""WITH {_PARSED}, {_HISTORY} SELECT page_id, target_id, valid_from, valid_to, crawls FROM history"""
+
+MUTUAL_LINK_PERIODS_SQL = f"""WITH {_PARSED}, {_HISTORY}
+SELECT a.page_id AS page_a, a.target_id AS page_b, greatest(a.valid_from, b.valid_from) AS linked_from,
+       CASE WHEN a.valid_to IS NULL THEN b.valid_to WHEN b.valid_to IS NULL THEN a.valid_to ELSE least(a.valid_to, b.valid_to) END AS linked_until
+FROM history a JOIN history b ON a.page_id = b.target_id AND a.target_id = b.page_id AND a.page_id < a.target_id
+WHERE (a.valid_to IS NULL OR b.valid_from < a.valid_to) AND (b.valid_to IS NULL OR a.valid_from < b.valid_to)"""
+
+LEAGUE_RANK_HISTORY_SQL = f"""WITH {_PARSED}, {_LEAGUE},
+days AS (SELECT DISTINCT fetched_at::DATE AS day FROM parsed WHERE fetched_at IS NOT NULL),
+dated AS (
+  SELECT fetched_at::DATE AS on_day, page_id, 0 AS weight FROM parsed WHERE fetched_at IS NOT NULL
+  UNION ALL SELECT fetched_at::DATE, target_id, 1 FROM pairs WHERE fetched_at IS NOT NULL
+),
+added AS (SELECT on_day, page_id, sum(weight) AS c FROM dated WHERE page_id IN (SELECT page_id FROM members_all) GROUP BY ALL),
+as_of AS (SELECT day, page_id, sum(c)::BIGINT AS cnt FROM days JOIN added ON on_day <= day GROUP BY ALL)
+SELECT day, league, page_id, cnt, (rank() OVER (PARTITION BY day, league ORDER BY cnt) - 1)::BIGINT AS rank
+FROM as_of JOIN members_all USING (page_id)"""
+
+RELATED_PAGES_SQL = f"""WITH {_PARSED},
+newest AS (
+  SELECT * FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY fetched_at DESC NULLS LAST, ingested_at DESC, line_id DESC) = 1
+),
+cites AS (SELECT DISTINCT source, page FROM (SELECT page_id AS source, unnest(targets) AS page FROM newest) WHERE source <> page),
+cited AS (SELECT page, count(*) AS n FROM cites GROUP BY page),
+common AS (
+  SELECT a.page AS page_id, b.page AS related_id, count(*)::BIGINT AS together
+  FROM cites a JOIN cites b ON a.source = b.source AND a.page <> b.page GROUP BY ALL HAVING count(*) > 1
+),
+alike AS (
+  SELECT page_id, related_id, together, together / (x.n + y.n - together)::DOUBLE AS similarity
+  FROM common JOIN cited x ON x.page = page_id JOIN cited y ON y.page = related_id
+)
+SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, together DESC, related_id)::INTEGER AS rank
+FROM alike QUALIFY rank <= 10"""

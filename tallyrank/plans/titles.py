@@ -271,3 +271,22 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir
 def top_title_words_compat(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Top words in the legacy tie order: from count 128 up, the smaller word wins a tie at the cut."""
     return top_title_words(spark, tables_dir, n, compat=True)
+
+
+def title_word_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts by hour, day and month of publication and in total: ``level``, ``period_start``, ``word``, ``cnt``.
+
+    The titles are read and split once. Only the hourly counts, not the tokens, are expanded to the
+    other levels. ``period_start`` is null for the total.
+    """
+    lines = tables.title_lines(spark, tables_dir).where("published_at is not null")
+    hours = lines.select(F.window("published_at", "1 hour").start.alias("hour"), "line")
+    hourly = tokens.count_words(kept_tokens(spark, tables_dir, keep=("hour",), drop_empty=True, lines=hours), ("hour", "word"))
+    date = F.to_date("hour")
+    periods = hourly.withColumn("day", date.cast("timestamp_ntz")).withColumn("month", F.trunc(date, "month").cast("timestamp_ntz"))
+    levels = ("hour", "day", "month")
+    summed = periods.groupingSets([["word", p] for p in levels] + [["word"]], "word", *levels).agg(
+        F.sum("cnt").alias("cnt"), *[F.grouping(p).alias(f"no_{p}") for p in levels]
+    )
+    level = F.when(F.col("no_hour") == 0, "hour").when(F.col("no_day") == 0, "day").when(F.col("no_month") == 0, "month").otherwise("total")
+    return summed.select(level.alias("level"), F.coalesce(*levels).alias("period_start"), "word", F.col("cnt").cast("bigint"))

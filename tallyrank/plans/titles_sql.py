@@ -148,3 +148,25 @@ SELECT source, CAST(ev AS DATE) AS day, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE ingested_at - ev > INTERVAL 1 HOUR)::BIGINT AS late_rows,
        floor(max(epoch_us(ingested_at) - epoch_us(ev)) / 1000000)::BIGINT AS max_delay_s
 FROM d GROUP BY 1, 2"""
+
+TITLE_PHRASES_SQL = f"""WITH {_TOKENS},
+words AS (
+  SELECT DISTINCT line_id, pos, word, row_number() OVER (PARTITION BY line_id ORDER BY pos) AS place
+  FROM (SELECT DISTINCT line_id, pos, word FROM tokens WHERE word <> '')
+),
+neighbours AS (
+  SELECT a.word AS first, b.word AS second FROM words a JOIN words b ON a.line_id = b.line_id AND b.place = a.place + 1
+  WHERE a.word NOT IN (SELECT word FROM stops) AND b.word NOT IN (SELECT word FROM stops)
+),
+phrases AS (SELECT first, second, count(*)::BIGINT AS cnt FROM neighbours GROUP BY ALL),
+chance AS (
+  SELECT *, sum(cnt) OVER () AS t, sum(cnt) OVER (PARTITION BY first) AS a, sum(cnt) OVER (PARTITION BY second) AS b FROM phrases
+)
+SELECT first, second, cnt, (cnt * t)::DOUBLE / (a * b)::DOUBLE AS lift FROM chance WHERE cnt >= 3 AND cnt * t > a * b"""
+
+TITLE_WORD_COUNT_ROLLUP_SQL = f"""WITH {_TOKENS}
+SELECT 'hour' AS level, date_trunc('hour', published_at) AS period_start, word, count(*)::BIGINT AS cnt
+FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'day', date_trunc('day', published_at)::TIMESTAMP, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'month', date_trunc('month', published_at)::TIMESTAMP, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'total', NULL, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL"""

@@ -160,3 +160,14 @@ def test_custom_delimiters_match_brute_force(spark, data_root):
                     want[(name, word)] += 1
     got = {(r.set_name, r.word): r.cnt for r in titles.title_word_count_custom_delimiters(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_word_count_rollup(spark, make_tables):
+    rows = title_rows(["The_end the", "end,", None, "End"], day_step=20)  # 5 January, 25 January, 14 February, 6 March
+    rows += [rows[0], (9, "t", 9, "end", None, rows[0][5])]
+    got = {(r.level, str(r.period_start), r.word): r.cnt for r in titles.title_word_count_rollup(spark, make_tables(title_lines=rows, stopwords=["the"])).collect()}
+    assert got == {
+        ("hour", "2026-01-05 10:00:00", "end"): 2, ("hour", "2026-01-25 10:00:00", "end"): 1, ("hour", "2026-03-06 10:00:00", "end"): 1,
+        ("day", "2026-01-05 00:00:00", "end"): 2, ("day", "2026-01-25 00:00:00", "end"): 1, ("day", "2026-03-06 00:00:00", "end"): 1,
+        ("month", "2026-01-01 00:00:00", "end"): 3, ("month", "2026-03-01 00:00:00", "end"): 1, ("total", "None", "end"): 4,
+    }
