@@ -10,8 +10,9 @@ all documents, or all copies within a group:
 * The members of a tile are compared with its *pivot*, the member with the
   smallest id. Bitmaps of hashed shingles bound the overlap from above by a bit count;
   only pairs that pass are intersected exactly.
-* Members that do not link with their pivot may still link with one another. These
-  few are compared in a second pass, which the distances to the pivot narrow down.
+* Members that do not link with their pivot may still link with one another. Few of them
+  are compared directly, which the distances to the pivot narrow down. Where they are many, as with
+  pages that share a template, they are dealt to finer tiles, whose members share more least hashes.
 
 Links end in stars and pairs, from which the groups follow as connected components.
 """
@@ -32,7 +33,9 @@ from tallyrank.llm.shingles import in_batches, mixed, shingle_sets
 from tallyrank.operators.components import connected_components
 
 BITS = 1024  # of a bitmap signature
-ROWS = 5  # least hashes that the members of a tile share
+ROWS = (5, 10)  # least hashes that the members of a tile share, at first and in finer tiles
+FEW = 500  # members beside a pivot that are compared directly
+MARKS = 1 << 26  # bits of the table of documents with a candidate; 8 MB at most
 MISSED = 1e-9  # probability that two sets that just link meet in no tile; it falls fast with their overlap
 
 
@@ -41,28 +44,28 @@ def _band(n: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def _seeds(percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(percent: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Random numbers for the least hashes; enough of them that a link is missed with a probability below ``MISSED``."""
-    tiles = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
-    draw = np.random.default_rng(percent).integers(0, 2**64, (2, tiles * ROWS), dtype=np.uint64)
+    tiles = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** rows)))
+    draw = np.random.default_rng(percent).integers(0, 2**64, (2, tiles * rows), dtype=np.uint64)
     return draw[0], draw[1] | np.uint64(1)
 
 
-def _tile_keys(values: np.ndarray, percent: int) -> np.ndarray:
+def _tile_keys(values: np.ndarray, percent: int, shared: int) -> np.ndarray:
     """Keys of the tiles of one set of shingles, in its own size band and the next one."""
-    flip, factor = _seeds(percent)
+    flip, factor = _seeds(percent, shared)
     least = np.full(len(flip), 2**64 - 1, np.uint64)
     for at in range(0, len(values), 256):
         np.minimum(least, ((values[at : at + 256, None] ^ flip) * factor).min(0), out=least)
-    rows = np.zeros(len(flip) // ROWS, np.uint64)
-    for column in least.reshape(-1, ROWS).T:
+    rows = np.zeros(len(flip) // shared, np.uint64)
+    for column in least.reshape(-1, shared).T:
         rows = mixed(rows + column)
     rows += np.arange(len(rows), dtype=np.uint64)
     band = _band(len(values), percent)
     return np.concatenate([mixed(rows ^ mixed(np.array([b], np.uint64))) for b in (band, band + 1)])
 
 
-def _find_tiles(words: int, percent: int):
+def _find_tiles(words: int, percent: int, shared: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -76,7 +79,7 @@ def _find_tiles(words: int, percent: int):
                     names.append(np.array([values.sum(), mixed(values ^ n).sum()], np.uint64).tobytes())
                     # Equal sets are grouped by name; one of them is enough in the tiles.
                     new = sizes[-1] and names[-1] not in seen
-                    keys.append(_tile_keys(values, percent) if new else values[:0])
+                    keys.append(_tile_keys(values, percent, shared) if new else values[:0])
                     seen.add(names[-1])
                 own = ids[first : first + len(group)]
                 key = np.concatenate(keys)
@@ -210,6 +213,56 @@ def _check_rest(words: int, percent: int):
     return check
 
 
+def _tiles(texts: DataFrame, words: int, percent: int, shared: int) -> DataFrame:
+    """Members of tiles with their pivots, and each document's number of shingles and the name of its set."""
+    return saved(
+        texts.mapInArrow(_find_tiles(words, percent, shared), "key bigint, doc bigint, n int, whole binary")
+        .repartition(partitions(texts), "key")
+        .sortWithinPartitions("key", "doc")
+        .mapInArrow(_pair_with_pivots, "doc bigint, pivot bigint, n int, whole binary"),
+        "shingle_tiles",
+    )
+
+
+def _marked(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``texts`` of the ids in ``docs``, and few others, found without a shuffle.
+
+    The ids set bits in a table of fixed size, which is broadcast. The more documents there are, the
+    more of the others stay.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+    table = docs.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(table), "bucket")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(texts.columns)
+
+
+def _compare(texts: DataFrame, pairs: DataFrame, words: int, percent: int, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Links (``src``, ``dst``) found through ``pairs`` of members and pivots, and the texts that finer tiles have to compare."""
+    paired = saved(pairs.select("doc").unionByName(pairs.select(F.col("pivot").alias("doc"))).distinct(), "shingle_paired")
+    texts = saved(_marked(texts, paired).join(paired, "doc", "left_semi"), "shingle_texts")
+    checked = saved(
+        pairs.join(texts, "doc")
+        .join(texts.select(F.col("doc").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+        .select("doc", "pivot", "text", "pivot_text")
+        .mapInArrow(_check_pivots(words, percent), "doc bigint, pivot bigint, linked boolean, distance double"),
+        "shingle_pairs",
+    )
+    reach = 1 - percent / 100 + 1e-9
+    apart = checked.where("not linked").groupBy("pivot").agg(F.min("distance").alias("nearest"))
+    rest = checked.join(apart, "pivot").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
+    rest = saved(rest.select("doc", "pivot", "linked", "distance"), "shingle_rest")
+    sizes = saved(rest.groupBy("pivot").count().where("count > 1"), "shingle_rest_sizes")
+    many = sizes.where(F.lit(False) if last else F.col("count") > FEW).select("pivot")
+    few = rest.join(sizes.join(many, "pivot", "left_anti"), "pivot").join(texts, "doc")
+    few = few.groupBy("pivot").applyInArrow(_check_rest(words, percent), "src bigint, dst bigint")
+    links = checked.where("linked").select(F.col("doc").alias("src"), F.col("pivot").alias("dst")).unionByName(few)
+    if many.isEmpty():
+        return links, None
+    return links, saved(texts.join(rest.join(many, "pivot").select("doc").distinct(), "doc", "left_semi"), "shingle_many")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -222,13 +275,7 @@ def near_duplicates(
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    rows = saved(
-        texts.mapInArrow(_find_tiles(words, percent), "key bigint, doc bigint, n int, whole binary")
-        .repartition(partitions(docs), "key")
-        .sortWithinPartitions("key", "doc")
-        .mapInArrow(_pair_with_pivots, "doc bigint, pivot bigint, n int, whole binary"),
-        "shingle_tiles",
-    )
+    rows = _tiles(texts, words, percent, ROWS[0])
     sets = rows.where("n is not null").groupBy("doc").agg(F.max(F.struct("n", "whole")).alias("set")).select("doc", "set.*")
     first = sets.where("n > 0").groupBy("whole").agg(F.min("doc").alias("first"))
     equal = saved(sets.join(first, "whole", "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "equal_sets")
@@ -245,28 +292,10 @@ def near_duplicates(
         .distinct(),
         "shingle_candidates",
     )
-    # Texts without a candidate pair are left behind before the joins below.
-    paired = pairs.select("doc").unionByName(pairs.select(F.col("pivot").alias("doc"))).distinct()
-    texts = saved(texts.join(paired, "doc", "left_semi"), "shingle_texts")
-    checked = saved(
-        pairs.join(texts, "doc")
-        .join(texts.select(F.col("doc").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        .select("doc", "pivot", "text", "pivot_text")
-        .mapInArrow(_check_pivots(words, percent), "doc bigint, pivot bigint, linked boolean, distance double"),
-        "shingle_pairs",
-    )
-    reach = 1 - percent / 100 + 1e-9
-    apart = checked.where("not linked").groupBy("pivot").agg(F.min("distance").alias("nearest"))
-    rest = checked.join(apart, "pivot").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
-    rest = saved(rest.select("doc", "pivot", "linked", "distance"), "shingle_rest")
-    several = rest.groupBy("pivot").count().where("count > 1").select("pivot")
-    rest = (
-        rest.join(several, "pivot")
-        .join(texts, "doc")
-        .groupBy("pivot")
-        .applyInArrow(_check_rest(words, percent), "src bigint, dst bigint")
-    )
-    edges = checked.where("linked").select(F.col("doc").alias("src"), F.col("pivot").alias("dst")).unionByName(rest)
+    edges, many = _compare(texts, pairs, words, percent, last=False)
+    if many is not None:
+        finer = saved(_tiles(many, words, percent, ROWS[1]).where("pivot is not null").select("doc", "pivot").distinct(), "shingle_candidates")
+        edges = edges.unionByName(_compare(many, finer, words, percent, last=True)[0])
     groups = connected_components(edges)
     return (
         equal.join(groups, equal["first"] == groups["node"], "left")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tallyrank.llm import shingle_join
 from tallyrank.llm.shingle_join import near_duplicates
 
 
@@ -56,3 +57,22 @@ def test_same_groups_as_all_pairs(spark, words, percent):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+@pytest.mark.parametrize("few", [500, 20])
+def test_pages_that_share_a_template(spark, monkeypatch, few):
+    """Many pages are almost alike, but only copies of one page link."""
+    monkeypatch.setattr(shingle_join, "FEW", few)
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(100)]
+    texts = {}
+    for page in range(700 if few == 500 else 120):
+        own = [f"p{rng.randrange(10**6)}" for _ in range(rng.choice([12, 20, 26]))]
+        for copy in range(1 + page % 2):
+            changed = list(own)
+            if copy:
+                changed[-1] = "changed"
+            texts[len(texts)] = " ".join(template + changed)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    got = {r.doc: (r.n, r.component) for r in near_duplicates(docs).collect()}
+    assert got == groups_directly(texts, 5, 80)
