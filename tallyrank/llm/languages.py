@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.llm.stretches import spread
 from tallyrank.llm.tokens import by_bytes
 
-SAMPLE = 20_000  # letters and word gaps learned per language
+SAMPLE = 20_000  # letters and word gaps learned per language, unless said otherwise
 STRETCH = 256  # symbols parsed in one go; a phrase ends at the latest there
 UNKNOWN = "und"
 WIDTH = 64  # columns of the table for the gap and a language's most frequent letters; its other letters have a hash table
@@ -43,12 +44,19 @@ def _symbols(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return out[keep]
 
 
-def _sample(parts: list[np.ndarray]) -> np.ndarray:
-    """``SAMPLE`` symbols from the starts of several texts, equally many from each, or more where others are short."""
+def _sample(parts: list[np.ndarray], room: int) -> np.ndarray:
+    """``room`` symbols of several texts, equally many from each, or more where others are short.
+
+    Of a text longer than its share, stretches from all over it are taken.
+    """
     taken: list[np.ndarray] = []
-    room = SAMPLE
     for i, part in enumerate(sorted(parts, key=len)):
-        part = part[: max(room // (len(parts) - i) - 1, 0)]
+        share = room // (len(parts) - i) - 1
+        if len(part) > share:
+            pieces = max(min(4, share // 100), 1)
+            size = max(share // pieces - 1, 0)
+            starts = np.linspace(0, len(part) - size, pieces).astype(int)
+            part = np.concatenate([np.r_[part[at : at + size], np.zeros(1, part.dtype)] for at in starts])
         taken += [part, np.zeros(1, part.dtype)]
         room -= len(part) + 1
     out = np.concatenate(taken)
@@ -130,7 +138,7 @@ class LanguageModel:
     Each letter that occurs in a sample is a symbol of its own.
     """
 
-    def __init__(self, samples: dict[str, list[str]]):
+    def __init__(self, samples: dict[str, list[str]], size: int = SAMPLE):
         self.names = sorted(samples)
         codes = {name: [_code_points(text) for text in samples[name]] for name in self.names}
         letters = _letters()
@@ -146,7 +154,7 @@ class LanguageModel:
         keys, to = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         states = 0
         for column, name in zip(self.column, self.names):
-            symbols = _sample([_symbols(c, self.table) for c in codes[name]])
+            symbols = _sample([_symbols(c, self.table) for c in codes[name]], size)
             moves = automaton(symbols.tolist())
             count = np.bincount(symbols, minlength=self.symbols)
             count[0] = 0
@@ -160,9 +168,11 @@ class LanguageModel:
             rare = column[symbol] == _RARE
             keys.append((source[rare] + states) * self.symbols + symbol[rare])
             to.append(((target[rare] + states) * WIDTH).astype(np.int32))
-            go = np.full((len(moves), WIDTH), -1, np.int64)
+            # The last state follows a letter that the sample lacks: a phrase of its own, so the next one always starts there.
+            go = np.full((len(moves) + 1, WIDTH), -1, np.int64)
             go[source[~rare], column[symbol[~rare]]] = target[~rare]
-            start = np.where(go[0] < 0, 0, go[0])
+            start = np.where(go[0] < 0, len(moves), go[0])
+            go[0] = start
             go = np.where(go < 0, (start + states) * WIDTH + _BREAK, (go + states) * WIDTH)
             tables.append(go.astype(np.int32))
             self.roots.append(states * WIDTH)
@@ -214,11 +224,13 @@ class LanguageModel:
         return bits, size
 
 
-def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", docs_per_language: int = 40) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", docs_per_language: int = 40, sample: int = SAMPLE
+) -> LanguageModel:
     """A model from ``docs_per_language`` distinct texts of each language, chosen by their hash.
 
-    At most that many texts per language reach the driver, and of these ``SAMPLE`` symbols are
-    learned, in equal shares. Rows without language, or whose text has no letter, are left out.
+    At most that many texts per language reach the driver, long ones as stretches from all over them. Of
+    these ``sample`` letters and gaps are learned, in equal shares. Rows without language, or whose text has no letter, are left out.
     """
     texts = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
@@ -228,13 +240,13 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
     rows = (
         texts.join(F.broadcast(chosen), ["lang", "hash"])
         .groupBy("lang", "n")
-        .agg(F.min(F.substring("text", 1, 4 * SAMPLE)).alias("text"))
+        .agg(F.min(spread(F.col("text"), 4 * sample, " ")).alias("text"))
         .collect()
     )
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         samples.setdefault(row.lang, []).append(row.text)
-    return LanguageModel(samples)
+    return LanguageModel(samples, sample)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

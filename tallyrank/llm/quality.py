@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.llm.stretches import spread
 from tallyrank.llm.tokens import by_bytes
 
 CLASSES = 16  # of bytes, see _byte_classes
@@ -148,12 +149,18 @@ class QualityModel:
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = 3_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    sample: int = 3_000,
+    longest: int = 20_000,
 ) -> QualityModel | None:
     """A model learned from ``sample`` labelled documents, chosen by the hash of their id.
 
-    ``labels`` gives 1 (good) or 0 (bad) per id; null labels are left out. Texts longer than
-    20,000 characters contribute their start. Without labelled documents of both kinds the result is None.
+    ``labels`` gives 1 (good) or 0 (bad) per id; null labels are left out. Of texts longer
+    than ``longest`` characters, stretches of lines from all over them are learned. Without labelled documents of both kinds the result is None.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -163,7 +170,7 @@ def learn_quality(
     )
     rows = (
         docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
-        .select("__id", "__label", F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, 20_000).alias("text"))
+        .select("__id", "__label", spread(F.coalesce(F.col(text_col), F.lit("")), longest, "\n").alias("text"))
         .collect()
     )
     rows.sort(key=lambda r: (r["__id"], r["__label"], r.text))

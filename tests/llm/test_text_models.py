@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from tallyrank.llm import packing, pieces
-from tallyrank.llm.languages import identify_languages, learn_languages
+from tallyrank.llm.languages import LanguageModel, identify_languages, learn_languages
 from tallyrank.llm.licenses import TEMPLATES, license_notices
 from tallyrank.llm.packing import packed
-from tallyrank.llm.quality import QualityModel, marginals, score_quality
+from tallyrank.llm.quality import QualityModel, learn_quality, marginals, score_quality
+from tallyrank.llm.stretches import spread
 from tallyrank.llm.tokens import definition, token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -196,3 +198,43 @@ def test_licences_told_apart_by_name_and_version(spark):
     }
     got = license_notices(spark.createDataFrame([(text, f"Intro. {text}\nMore words follow here.") for text in want], "name string, text string"), id_col="name")
     assert sorted((r.name, r.license) for r in got.collect()) == sorted((text, name) for text, name in want.items() if name)
+
+
+@pytest.mark.parametrize("rare", [5, 100])
+def test_phrases_equal_a_direct_parse(rare):
+    """Greedy longest phrases, among them letters that the sample lacks, as phrases of their own."""
+    rng = random.Random(rare)
+    letters = [chr(0x3B1 + i) for i in range(10)] + [chr(0x4E00 + i) for i in range(rare)]
+    sample = " ".join("".join(rng.choices(letters, k=4)) for _ in range(400))
+    model = LanguageModel({"one": [sample]})
+    texts = ["".join(rng.choices([*letters, " ", "x", "щ"], k=rng.randint(1, 60))) for _ in range(300)]
+    bits, _ = model.entropies(texts)
+    for text, got in zip(texts, bits[:, 0] / model.cost[0]):
+        text, at, phrases = re.sub(" +", " ", text), 0, 0
+        while at < len(text):
+            size = 1
+            while at + size < len(text) and text[at : at + size + 1] in sample + " ":
+                size += 1
+            at, phrases = at + size, phrases + 1
+        assert not text.strip() or round(got) == phrases
+
+
+def test_long_texts_teach_by_all_their_lines(spark):
+    """Texts that turn bad after a long clean part, against texts that stay clean."""
+    rng = random.Random(15)
+    words = ["the", "river", "runs", "past", "old", "stone", "houses"]
+    good = lambda n: "\n".join(" ".join(rng.choices(words, k=9)).capitalize() + "." for _ in range(n))
+    bad = lambda n: "\n".join("!! ".join(rng.choices(words, k=9)).upper() for _ in range(n))
+    rows = [(i, good(600) + "\n" + bad(900) if i % 2 else good(900), i % 2 == 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, good boolean")
+    model = learn_quality(docs, docs.select("doc_id", F.col("good").cast("int").alias("quality")))
+    new = spark.createDataFrame([(good(5), 1), (bad(5), 0)], "text string, label int")
+    assert all((r.quality_score > 0.5) == r.label for r in score_quality(new, model).collect())
+
+
+def test_stretches_of_long_texts(spark):
+    text = "\n".join(f"line {i}" for i in range(1000))
+    row = spark.createDataFrame([(text,)], "t string").select(spread(F.col("t"), 1000, "\n").alias("a"), spread(F.col("t"), 10**5, "\n").alias("b")).first()
+    lines = row.a.split("\n")
+    assert row.b == text and 500 < len(row.a) <= 1000
+    assert set(lines) <= set(text.split("\n")) and int(lines[0][5:]) < 5 and int(lines[-1][5:]) > 990
