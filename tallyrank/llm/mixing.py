@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.scratch import saved
 from tallyrank.operators.joins import broadcast_if_bounded
+from tallyrank.operators.ordering import numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 TABLE = 1 << 16  # words that dynamic programming covers; longer documents are placed before
@@ -71,16 +72,6 @@ def _fill(key: tuple, rows: pa.Table) -> pa.Table:
                     names=["source_key", "size", "rounds", "drawn"])
 
 
-def _numbered(rows: DataFrame, by: str) -> DataFrame:
-    """``rows`` with ``place``, from 0 in the order of ``by``, found without bringing all rows together."""
-    ordered = rows.repartitionByRange(by).sortWithinPartitions(by)
-    ordered = saved(ordered.withColumn("part", F.spark_partition_id()).withColumn("id", F.monotonically_increasing_id()), "in_order")
-    parts = ordered.groupBy("part").agg(F.count("*").alias("rows"), F.min("id").alias("first"))
-    before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("part", (before - F.col("first")).alias("shift"))  # one row for each partition
-    return ordered.join(F.broadcast(parts), "part").withColumn("place", F.col("id") + F.col("shift")).drop("part", "id", "shift")
-
-
 def source_targets(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """``sources`` (``source_key``, ``source_size``) with ``target``.
 
@@ -88,7 +79,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     times the source's size; the others share the excess by weight, until none is above.
     """
     weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("place") % len(weights) + 1).cast("int"))
-    sources = saved(_numbered(sources, "source_key").withColumn("weight", weight), "source_weights")
+    sources = saved(numbered(sources, "source_key").withColumn("weight", weight), "source_weights")
     limit, level, full = F.col("source_size") * float(most), 0.0, -1
     while True:
         at_limit = F.col("weight") * level >= limit

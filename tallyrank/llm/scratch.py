@@ -1,21 +1,12 @@
-"""Intermediate results written to the folder that all executors share."""
+"""Intermediate results, and the number of tasks to deal rows to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyrank.sources import paths
+from tallyrank.sources.scratch import saved
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared work folder, and read back.
-
-    Later steps start from these files, so a lost executor costs at most the
-    step it was working on.
-    """
-    path = f"{paths.fresh_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["partitions", "saved"]
 
 
 def partitions(df: DataFrame) -> int:
