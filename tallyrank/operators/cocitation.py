@@ -52,7 +52,9 @@ def cited_together(lists: DataFrame) -> DataFrame:
     chunks = F.explode(F.sequence(F.lit(0), F.size("pages") - 1, F.lit(CHUNK))).alias("start")
     columns = [F.col("a.page").alias("a"), F.col("b.page").alias("b"), F.col("a.cited").alias("cited_a"), F.col("b.cited").alias("cited_b")]
 
-    far = known.where("long").select("source", "pages", chunks).repartition("source", "start")
+    # Few rows give very many pairs here, so their number of tasks is set, not left to their size.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    far = known.where("long").select("source", "pages", chunks).repartition(tasks, "source", "start")
     far = _pairs(far).select(*columns).groupBy("a", "b").agg(*map(_same, ("cited_a", "cited_b")), F.count(F.lit(1)).alias("together"))
 
     # The one long list of either page, and the page to look up in it.

@@ -212,3 +212,15 @@ alike AS (
 )
 SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, together DESC, related_id)::INTEGER AS rank
 FROM alike QUALIFY rank <= 10"""
+
+CRAWL_SESSIONS_SQL = f"""WITH {_PARSED},
+crawls AS (
+  SELECT DISTINCT page_id, fetched_at FROM parsed WHERE ingested_at - fetched_at <= INTERVAL 21 DAYS
+),
+marked AS (
+  SELECT *, coalesce(fetched_at - lag(fetched_at) OVER w > INTERVAL 6 HOURS, true)::INTEGER AS new
+  FROM crawls WINDOW w AS (PARTITION BY page_id ORDER BY fetched_at)
+),
+grouped AS (SELECT *, sum(new) OVER (PARTITION BY page_id ORDER BY fetched_at) AS session FROM marked)
+SELECT page_id, min(fetched_at) AS session_start, max(fetched_at) AS session_end, count(*)::BIGINT AS crawls
+FROM grouped GROUP BY page_id, session"""

@@ -17,6 +17,7 @@ from tallyrank.streaming.common import (
 )
 
 QUARANTINE_SCHEMA = "line_id bigint, line string, reason string"
+SESSION_SCHEMA = "page_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, crawls bigint"
 PARSED_SCHEMA = "line_id bigint, page_id bigint, targets array<bigint>, fetched_at timestamp_ntz"
 
 
@@ -109,5 +110,35 @@ def parsed_ingest_stream(spark: SparkSession, folder: str, work_dir: str, files_
     return parsed.rows()
 
 
+def crawl_session_stream(
+    spark: SparkSession, folder: str, work_dir: str, gap: str = "6 hours", files_per_batch: int = 7
+) -> DataFrame:
+    """Sessions of each page's crawls: ``page_id``, ``session_start``, ``session_end``, ``crawls``.
+
+    Crawls at most ``gap`` apart belong together; a late one may join two sessions. A crawl is a page at one
+    ``fetched_at`` and counts once. Rows without a crawl time or more than 21 days late are ignored. Open sessions are
+    kept in the stream's state. Once no row within the lateness limit can change a session, it is stored and its
+    state dropped; so the newest sessions appear as later crawls of any page come in.
+    """
+    lines = within_lateness(read_stream(spark, folder, LINK_STREAM_SCHEMA, files_per_batch), "fetched_at")
+    crawls = graph.parse_links(lines, keep=("fetched_at",)).select("page_id", F.col("fetched_at").cast("timestamp").alias("at"))
+    crawls = crawls.withWatermark("at", "21 days").dropDuplicates(["page_id", "at"])
+    sessions = crawls.groupBy("page_id", F.session_window("at", gap)).agg(
+        F.min("at").cast("timestamp_ntz").alias("session_start"),
+        F.max("at").cast("timestamp_ntz").alias("session_end"),
+        F.count(F.lit(1)).alias("crawls"),
+    )
+    closed = BatchLog(spark, f"{work_dir}/sessions", SESSION_SCHEMA)
+    (
+        sessions.drop("session_window")
+        .writeStream.foreachBatch(lambda batch, batch_id: closed.append(batch_id, batch) and None)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return closed.rows()
+
+
 def quarantined_lines(spark: SparkSession, work_dir: str) -> DataFrame:
     return BatchLog(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA).rows()

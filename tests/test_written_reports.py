@@ -1,5 +1,6 @@
 """What the jobs write: file contents, their order, and what is set aside."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.plans import links, text_reports, titles
@@ -81,3 +82,19 @@ def test_keys_with_tabs_are_read_back(spark, tmp_path):
     rows = [("", 1), ("a\tb", 2), ("\t", 3), ("plain", 4)]
     text_files.write_pairs(spark.createDataFrame(rows, "word string, cnt bigint"), str(tmp_path / "out"), "word", "cnt")
     assert {tuple(r) for r in text_files.read_pairs(spark, str(tmp_path / "out"), "word", "cnt").collect()} == set(rows)
+
+
+def test_a_single_report(spark, tmp_path):
+    """Made-up titles and links; only what is asked for is written."""
+    for name, text in {"titles": "Red_fox\nred fox\nThe red\n", "stops": "the\n", "chars": "_ \n", "none": "", "links": "1: 2 3\n2: 3\nx\n"}.items():
+        (tmp_path / name).write_text(text)
+    at = lambda name: str(tmp_path / name)
+    top = text_reports.title_reports(spark, at("titles"), at("stops"), at("chars"), at("one"), n=1, reports=["top"])
+    assert [tuple(r) for r in top.collect()] == [("top", "red", 3)]
+    assert sorted(p.name for p in (tmp_path / "one").iterdir()) == ["top"]
+    whole = text_reports.title_reports(spark, at("titles"), at("stops"), at("none"), at("two"), reports=["words"])
+    assert {(r.key, r.value) for r in whole.collect()} == {("red_fox", 1), ("red fox", 1), ("the red", 1)}
+    orphans = text_reports.link_reports(spark, at("links"), None, at("three"), reports=["orphans"])
+    assert [tuple(r) for r in orphans.collect()] == [("orphans", 1, None)]
+    with pytest.raises(ValueError):
+        text_reports.title_reports(spark, at("titles"), at("stops"), at("chars"), reports=["all"])
