@@ -44,7 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go."""
     cut = saved(without_repeats(docs), "cut_documents")  # so that the filter does not cut every text again
-    return cut.where(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(F.length(F.trim("text", F.lit(" \t\n\x0b\f\r"))) > 0).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
