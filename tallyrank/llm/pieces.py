@@ -31,33 +31,48 @@ UNKNOWN_COST = 10.0  # below the least score, for a character without a piece, w
 def n_best(text: str, pieces: dict[str, tuple[int, float]], longest: int, unknown: float, n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best segmentations of ``text`` as (score, [(start, end), ...]), best first; ties: those found first.
 
-    Characters that are no piece are segments of their own with the score ``unknown``.
+    Characters that are no piece are segments of their own with the score ``unknown``. Among equal scores
+    the search follows the path that has come furthest. As some piece leads on from every position without a loss,
+    each segmentation then takes at most one step per character, however many are equally good.
     """
     size = len(text)
     best = [0.0] + [-np.inf] * size
-    ending: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
+    ending: list[list[tuple[float, int]]] = [[] for _ in range(size + 1)]
     for start in range(size):
         for end in range(start + 1, min(start + longest, size) + 1):
             piece = pieces.get(text[start:end])
             score = piece[1] if piece else unknown if end == start + 1 else None
             if score is not None:
-                ending[end].append((start, score))
-                if best[start] + score > best[end]:
-                    best[end] = best[start] + score
-    queue: list[tuple[float, int, int, float, tuple]] = [(-best[size], 0, size, 0.0, ())]
-    found, count = [], 0
+                ending[end].append((best[start] + score, start))
+                best[end] = max(best[end], best[start] + score)
+    # For each position, what its last pieces lose against the best path to it, least first.
+    ending = [sorted((best[end] - score, start) for score, start in last) for end, last in enumerate(ending)]
+    found: list[tuple[float, list[tuple[int, int]]]] = []
+    queue: list[tuple] = []  # (loss, start, order of arrival, which of the pieces that end at ``end``, loss before it, end, path after it)
+    count = 0
+
+    def choose(which: int, before: float, end: int, path: tuple) -> None:
+        nonlocal count
+        if which < len(ending[end]):
+            count += 1
+            more, start = ending[end][which]
+            heapq.heappush(queue, (before + more, start, count, which, before, end, path))
+
+    if not size:
+        return [(0.0, [])][:n]
+    choose(0, 0.0, size, ())
     while queue and len(found) < n:
-        _, _, at, score, path = heapq.heappop(queue)
-        if at == 0:
-            cuts = []
-            while path:
-                start, end, path = path
-                cuts.append((start, end))
-            found.append((score, cuts))
+        loss, at, _, which, before, end, path = heapq.heappop(queue)
+        choose(which + 1, before, end, path)
+        path = (at, end, path)
+        if at:
+            choose(0, loss, at, path)
             continue
-        for start, step in ending[at]:
-            count += 1
-            heapq.heappush(queue, (-(score + step + best[start]), count, start, score + step, (start, at, path)))
+        cuts = []
+        while path:
+            start, end, path = path
+            cuts.append((start, end))
+        found.append((best[size] - loss, cuts))
     return found
 
 

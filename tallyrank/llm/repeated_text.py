@@ -14,7 +14,11 @@ work is dealt out by content, so that no task ever needs the whole collection:
    further off. Their bytes are fetched and their suffixes sorted, a few hundred
    blocks at a time. Strings that are equal lie side by side in that order, and
    all but the earliest are repeats.
-4. The repeats found are joined back to the documents and cut out.
+4. A passage that very many documents share, each with other text beside it, has
+   *crowded* anchors, with more variants than one task should sort. They are sorted
+   where they are cut, some hundred at a time. The strings that are left, one for each
+   task and content at most, are dealt out by their whole content.
+5. The repeats found are joined back to the documents and cut out.
 """
 
 from __future__ import annotations
@@ -40,6 +44,13 @@ SHARED_WORDS = LENGTH // WORD - 1  # whole words inside a string, wherever it st
 SLICE = 1 << 18  # positions hashed at once: arrays of this length stay in cache
 BATCH = 4 << 20  # bytes of text within which identical blocks are collapsed before the shuffle
 SYMBOLS = 6_000  # words sorted at once, unless one group has more
+CROWD = 4_000  # blocks of one anchor from which on it is crowded
+SAMPLE = 10_000  # documents searched for common anchors
+COMMON = 100  # blocks in the sample that make an anchor common
+SHARES = 256  # tasks to which the blocks of a common anchor are dealt
+REPEAT, STRING = -1, -2  # in place of ``lead``: ranges known to be repeats, and single strings of crowded anchors
+
+BLOCKS = "anchor bigint, content bigint, doc bigint, start int, n int, lead smallint"
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -146,13 +157,32 @@ def _find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _deal_strings(blocks: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple]:
+    """Repeats among blocks (document, start, strings, lead, bytes), and their other strings by content, as rows of ``_cut_variants``."""
+    doc, start, n, lead = (np.array(c, np.int64) for c in list(zip(*blocks))[:4])
+    d, p = repeated_starts(doc, start, n, lead, [b[4] for b in blocks])
+    again = set(zip(d.tolist(), p.tolist()))
+    for at, first, count in zip(*(x.tolist() for x in _runs(d, p, np.ones(len(d), np.int64)))):
+        yield hash((at, first)), at, first, count, REPEAT, None
+    for at, first, count, _, text in blocks:
+        for i in range(count):
+            if (at, first + i) not in again:
+                digest = hashlib.blake2b(text[i : i + LENGTH], digest_size=16).digest()
+                yield int.from_bytes(digest[:8], "little", signed=True), at, first + i, 1, STRING, digest[8:]
+
+
 def _cut_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted blocks, keyed by the anchor and the ``SIDE`` bytes to one side of it."""
+    """The bytes of the wanted blocks, keyed by the anchor and the ``SIDE`` bytes to one side of it; crowded ones as strings."""
+    most = SYMBOLS * WORD // LENGTH
     for batch in batches:
         out: list[tuple] = []
+        crowded: list[tuple[int, int, int, int, bytes]] = []
         for doc, text, wanted in zip(*(c.to_pylist() for c in (batch["doc"], batch["text"].cast(pa.binary()), batch["wanted"]))):
             for w in wanted:
                 start, end, anchor = w["start"], w["start"] + w["n"], w["start"] + w["lead"]
+                if w["crowded"]:
+                    crowded.append((doc, start, w["n"], w["lead"], text[start : end + LENGTH - 1]))
+                    continue
                 middle = min(max(anchor - SIDE, start), end)
                 for lo, hi, core in (
                     (start, middle, text[anchor - SIDE : anchor + PIECE]),
@@ -161,6 +191,8 @@ def _cut_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if lo < hi:
                         key = hashlib.blake2b(core, digest_size=8, salt=b"left" if hi == middle else b"right").digest()
                         out.append((int.from_bytes(key, "little", signed=True), doc, lo, hi - lo, anchor - lo, text[lo : hi + LENGTH - 1]))
+        for i in range(0, len(crowded), most):
+            out += _deal_strings(crowded[i : i + most])
         if out:
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int16(), pa.binary())
             yield pa.record_batch(
@@ -224,6 +256,18 @@ def repeated_starts(
     return d[by], p[by]
 
 
+def _judge_strings(rows: pa.Table) -> pa.RecordBatch:
+    """Repeats among rows that hold no block: those known before, and all but the earliest of equal strings."""
+    key, doc, start, n, lead = (rows[c].to_numpy() for c in ("key", "doc", "start", "n", "lead"))
+    rest = np.frombuffer(b"".join(b or bytes(8) for b in rows["bytes"].to_pylist()), np.int64)
+    by = np.lexsort((start, doc, rest, key, lead))
+    key, doc, start, n, lead, rest = (c[by] for c in (key, doc, start, n, lead, rest))
+    new = np.r_[True, (key[1:] != key[:-1]) | (rest[1:] != rest[:-1]) | (lead[1:] != lead[:-1])]
+    earliest = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    again = (lead == REPEAT) | (doc != doc[earliest]) | (start != start[earliest])
+    return pa.record_batch([pa.array(doc[again]), pa.array(start[again]), pa.array(n[again])], names=["doc", "start", "n"])
+
+
 def _sort_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among blocks that arrive sorted by key; groups of one key are sorted together."""
 
@@ -234,6 +278,10 @@ def _sort_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.record_batch([pa.array(d), pa.array(p.astype(np.int32)), pa.array(count.astype(np.int32))], names=["doc", "start", "n"])
 
     def pieces(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        whole = rows["lead"].to_numpy() >= 0
+        if not whole.all():
+            yield _judge_strings(rows.filter(pa.array(~whole)))
+            rows = rows.filter(pa.array(whole))
         key = rows["key"].to_numpy()
         bounds = np.r_[0, np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
         several = np.diff(bounds) > 1
@@ -261,6 +309,13 @@ def _sort_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     gc.enable()
 
 
+def _common_anchors(texts: DataFrame, docs: int) -> list[int]:
+    """Anchors of very many documents, from a sample. They decide how the work is dealt out, not what is found."""
+    some = texts.where(F.pmod(F.xxhash64("doc"), F.lit(max(docs // SAMPLE, 1))) == 0)
+    counts = some.mapInArrow(_find_blocks, BLOCKS).where("lead >= 0").groupBy("anchor").count()
+    return [r.anchor for r in counts.where(F.col("count") >= COMMON).collect()]
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where repeated strings start: ``doc``, ``start``, ``n`` (that many starts in a row), as bytes of the UTF-8 text.
 
@@ -270,17 +325,18 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("doc").isNotNull() & (F.octet_length("text") >= LENGTH)
     )
     parts = partitions(docs)
-    blocks = texts.mapInArrow(
-        _find_blocks, "anchor bigint, content bigint, doc bigint, start int, n int, lead smallint"
-    )
-    group = Window.partitionBy("anchor").orderBy("content", "doc", "start")
+    common = F.col("anchor").isin(_common_anchors(texts, docs.count()))
+    # Identical blocks of a common anchor meet in one of several tasks.
+    blocks = texts.mapInArrow(_find_blocks, BLOCKS).withColumn("share", F.when(common, F.pmod("content", F.lit(SHARES))).otherwise(F.lit(-1)))
+    group = Window.partitionBy("anchor", "share").orderBy("content", "doc", "start")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.lag(F.struct("content", "doc", "start")).over(group)
     judged = saved(
         blocks.select(
             "*",
             before.alias("before"),
-            (F.min("content").over(whole) != F.max("content").over(whole)).alias("varies"),
+            ((F.col("share") >= 0) | (F.min("content").over(whole) != F.max("content").over(whole))).alias("varies"),
+            ((F.col("share") >= 0) | (F.count(F.lit(1)).over(whole) > CROWD)).alias("crowded"),
         )
         .withColumn("known", (F.col("lead") < 0) | F.coalesce(
             (F.col("before.content") == F.col("content"))
@@ -288,10 +344,10 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.lit(False),
         ))
         .where("known or varies")
-        .select("doc", "start", "n", "lead", "known"),
+        .select("doc", "start", "n", "lead", "known", "crowded"),
         "repeated_text",
     )
-    wanted = judged.where("not known").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "lead")).alias("wanted"))
+    wanted = judged.where("not known").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "lead", "crowded")).alias("wanted"))
     found = (
         texts.join(wanted, "doc")
         .select("doc", "text", "wanted")

@@ -5,6 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyrank.llm import repeated_text
 from tallyrank.llm.repeated_text import LENGTH, remove_repeats
 from tallyrank.llm.suffixes import suffix_array
 
@@ -51,6 +52,21 @@ def test_same_bytes_removed_as_by_direct_search(spark):
     assert got == removed_directly(texts)
 
 
+def test_passage_of_every_document(spark, monkeypatch):
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choices("abcde ", k=n))
+    header, other = prose(330), prose(200)
+    texts = {doc: prose(rng.randint(0, 150)) + header[rng.randint(0, 9) :] + prose(rng.randint(0, 150)) for doc in range(700)}
+    texts |= {doc: texts[doc - 650] + other for doc in range(700, 800)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(9)
+    want = removed_directly(texts)
+    for crowd, common in ((4_000, 10**9), (20, 10**9), (4_000, 15)):  # by sorting, as counted, and as sampled
+        monkeypatch.setattr(repeated_text, "CROWD", crowd)
+        monkeypatch.setattr(repeated_text, "COMMON", common)
+        got = {r.doc_id: (r.repeats.removed, r.repeats.spans, bytes(r.repeats.kept)) for r in remove_repeats(docs).collect()}
+        assert got == want
+
+
 def test_odd_rows(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(230))
     rows = [(None, text), (1, text), (1, text), (2, None)]

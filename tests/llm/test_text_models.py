@@ -80,6 +80,13 @@ def test_n_best_equals_all_segmentations():
         assert np.isclose(best, want[0]) and (len(want) == 1 or np.isclose(loss, want[0] - want[1]))
 
 
+def test_equal_scores_do_not_widen_the_search():
+    text = "x" * 100_000
+    got = pieces.n_best(text, {"x" * n: (n, -float(n)) for n in (1, 2, 3, 4)}, 4, -9.0, 5)
+    assert [s for s, _ in got] == [-100_000.0] * 5 and len({tuple(cuts) for _, cuts in got}) == 5
+    assert pieces.n_best("", {}, 4, -9.0, 5) == [(0.0, [])]
+
+
 def test_segmentations_decode_to_the_text(docs):
     path = f"{FOLDER}/piece_bpe_32k.model"
     with open(path, "rb") as f:
