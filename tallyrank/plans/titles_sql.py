@@ -170,3 +170,24 @@ FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'day', date_trunc('day', published_at)::TIMESTAMP, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'month', date_trunc('month', published_at)::TIMESTAMP, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'total', NULL, word, count(*) FROM kept_words WHERE published_at IS NOT NULL GROUP BY ALL"""
+
+TITLE_SEARCH_SQL = f"""WITH all_titles AS (
+  SELECT title_id, line, FALSE AS asked FROM catalog_titles UNION ALL SELECT title_id, line, TRUE FROM catalog_titles_heldout
+),
+pieces AS (SELECT title_id, asked, unnest(string_split_regex(line, '{_CLASS}')) AS piece FROM all_titles WHERE line IS NOT NULL),
+words AS (
+  SELECT title_id, asked, {_LOWER.format(x='piece')} AS word FROM pieces
+  WHERE piece <> '' AND {_LOWER.format(x='piece')} NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
+),
+times AS (SELECT title_id, word, count(*) AS f FROM words WHERE NOT asked GROUP BY ALL),
+sizes AS (SELECT title_id, sum(f) AS l FROM times GROUP BY ALL),
+whole AS (SELECT count(*) AS n, avg(l) AS mean FROM sizes),
+holders AS (SELECT word, count(*) AS d FROM times GROUP BY ALL),
+scores AS (
+  SELECT q.title_id AS search_id, t.title_id,
+         round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score
+  FROM (SELECT DISTINCT title_id, word FROM words WHERE asked) q
+  JOIN times t USING (word) JOIN holders USING (word) JOIN sizes s ON s.title_id = t.title_id CROSS JOIN whole GROUP BY ALL
+)
+SELECT search_id, title_id, score, row_number() OVER (PARTITION BY search_id ORDER BY score DESC, title_id)::INT AS rank
+FROM scores QUALIFY rank <= 10"""
