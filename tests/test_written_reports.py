@@ -39,6 +39,16 @@ def test_link_jobs_write_in_order_and_quarantine(spark, make_tables, tmp_path):
     assert written(tmp_path / "league") == ["1\t0", "4\t0", "3\t2", "2\t3"]
 
 
+def test_every_file_is_in_order(spark, tmp_path):
+    rows = [(i * 7919 % 400, f"w{i * 7919 % 400}") for i in range(400)]
+    frame = spark.createDataFrame(rows, "page_id bigint, word string").repartition(3)
+    text_files.write_keys(frame, str(tmp_path / "keys"), "page_id")
+    text_files.write_pairs(frame, str(tmp_path / "pairs"), "word", "page_id", sort_within="word")
+    for folder, key in (("keys", int), ("pairs", lambda line: line.split("\t")[0].encode())):
+        files = [[key(line) for line in f.read_text().splitlines()] for f in (tmp_path / folder).glob("part-*")]
+        assert len(files) == 3 and sum(map(len, files)) == 400 and all(keys == sorted(keys) for keys in files)
+
+
 def test_league_counts_only_mentions_of_members(spark, make_tables):
     folder = make_tables(link_lines=link_rows(LINES), league_entries=[(1, "mine", "3")])
     plan = links.league_in_degrees(spark, folder, "mine")._jdf.queryExecution().optimizedPlan().toString()
