@@ -70,32 +70,34 @@ def in_degree_round_trip(spark: SparkSession, tables_dir: str, work_dir: str | N
 # ---------------------------------------------------------------- daily batches
 
 
+DAYS_AT_ONCE = 32  # pending days that one plan derives; each is still a commit of its own
+
+
 def _merge_arrivals(
-    rows: DataFrame, log: ArrivalLog, derive: Callable[[DataFrame, list[int]], DataFrame], stop_after: int | None
+    rows: DataFrame, log: ArrivalLog, derive: Callable[[DataFrame, list[int]], DataFrame], stop_after: int | None, at_once: int | None = DAYS_AT_ONCE
 ) -> None:
     """Bring ``log`` up to date with ``rows``, whose column ``ingested_at`` names the arrival day.
 
     ``derive`` turns the rows of the given pending days into what is stored of them, with ``arrival_day``
     kept. Days are pending when they are new or have more rows than when they were
-    committed. All pending days go through one plan and are stored and recorded day by day.
-    ``stop_after`` limits a run to that many days; the next run goes on from there.
+    committed. They are applied in order, ``at_once`` of them (or all) in one plan, each with its own commit. ``stop_after``
+    limits a run to that many days; the next run goes on from there.
     """
-    day = F.date_format("ingested_at", "yyyyMMdd").cast("int")
-    rows = rows.withColumn("arrival_day", day)
-    done = log.days()
-    counts = {r.arrival_day: r["count"] for r in rows.groupBy("arrival_day").count().orderBy("arrival_day").collect()}
-    pending = [d for d, n in counts.items() if d not in done or done[d][0] != n][:stop_after]
-    if not pending:
-        return
-    # Rows arrive in order, so Parquet row-group statistics skip the days before and after.
-    first, last = (F.to_date(F.lit(str(d)), "yyyyMMdd").cast("timestamp_ntz") for d in (pending[0], pending[-1]))
-    chunk = rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < last + F.expr("INTERVAL 1 DAY")))
-    chunk = chunk.where(F.col("arrival_day").isin(pending))
-    log.commit({d: counts[d] for d in pending}, derive(chunk, pending))
+    rows = rows.withColumn("arrival_day", F.date_format("ingested_at", "yyyyMMdd").cast("int"))
+    counts = {r.arrival_day: r["count"] for r in rows.groupBy("arrival_day").count().collect()}
+    pending = log.pending(counts)[:stop_after]
+    size = at_once or max(len(pending), 1)
+    for at in range(0, len(pending), size):
+        units = pending[at : at + size]
+        days = sorted(day for unit in units for day in unit)
+        # Rows arrive in order, so Parquet row-group statistics skip the days before and after.
+        first, last = (F.to_date(F.lit(str(d)), "yyyyMMdd").cast("timestamp_ntz") for d in (days[0], days[-1]))
+        chunk = rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < last + F.expr("INTERVAL 1 DAY")))
+        log.commit(units, counts, derive(chunk.where(F.col("arrival_day").isin(days)), days))
 
 
-def _summed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+def _summed(key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 def incremental_word_count_merge(
@@ -103,7 +105,7 @@ def incremental_word_count_merge(
 ) -> DataFrame:
     """A stored word-count table kept current by merging newly arrived days; returns the stored table."""
     work_dir = work_dir or paths.fresh_dir(spark, "incremental_word_count_merge")
-    log = ArrivalLog(spark, f"{work_dir}/word_counts", "word string, cnt bigint")
+    log = ArrivalLog(spark, f"{work_dir}/word_counts", "word string, cnt bigint", _summed("word"))
     stops = titles._stops(spark, tables_dir)
 
     def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
@@ -111,7 +113,7 @@ def incremental_word_count_merge(
         return tokens.count_words(toks, keys=("arrival_day", "word"))
 
     _merge_arrivals(tables.title_lines(spark, tables_dir), log, derive, stop_after)
-    return _summed(log.rows(), "word")
+    return log.current()
 
 
 def incremental_in_degree_merge(
@@ -119,13 +121,13 @@ def incremental_in_degree_merge(
 ) -> DataFrame:
     """A stored in-degree table kept current by merging newly arrived days; returns the stored table."""
     work_dir = work_dir or paths.fresh_dir(spark, "incremental_in_degree_merge")
-    log = ArrivalLog(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint")
+    log = ArrivalLog(spark, f"{work_dir}/in_degree", "page_id bigint, cnt bigint", _summed("page_id"))
 
     def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
         return graph.in_degree(graph.expand_links(arrived, keep=("arrival_day",)), keys=("arrival_day", "page_id"))
 
     _merge_arrivals(tables.link_lines(spark, tables_dir), log, derive, stop_after)
-    return _summed(log.rows(), "page_id")
+    return log.current()
 
 
 SNAPSHOT_SCHEMA = "page_id bigint, targets array<bigint>, fetched_at timestamp_ntz, ingested_at timestamp_ntz, line_id bigint"
@@ -140,14 +142,14 @@ def link_snapshot_upsert(
     current one, so a late-arriving older crawl never replaces a newer one.
     """
     work_dir = work_dir or paths.fresh_dir(spark, "link_snapshot_upsert")
-    log = ArrivalLog(spark, f"{work_dir}/snapshot", SNAPSHOT_SCHEMA)
+    log = ArrivalLog(spark, f"{work_dir}/snapshot", SNAPSHOT_SCHEMA, links.merge_crawls)
 
     def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
         crawls = graph.parse_links(arrived, keep=("arrival_day", "line_id", "fetched_at", "ingested_at"))
         return links.merge_crawls(crawls, keys=("arrival_day", "page_id"))
 
     _merge_arrivals(tables.link_lines(spark, tables_dir), log, derive, stop_after)
-    return links.merge_crawls(log.rows()).select("page_id", "targets", "fetched_at", "line_id")
+    return log.current().select("page_id", "targets", "fetched_at", "line_id")
 
 
 TITLE_SCHEMA = (
@@ -164,10 +166,11 @@ def title_ingest_restart(
     A day stores only line ids that no other committed day holds.
     """
     work_dir = work_dir or paths.fresh_dir(spark, "title_ingest_restart")
-    log = ArrivalLog(spark, f"{work_dir}/title_lines", TITLE_SCHEMA)
+    log = ArrivalLog(spark, f"{work_dir}/title_lines", TITLE_SCHEMA, merge=None)
 
     def derive(arrived: DataFrame, days: list[int]) -> DataFrame:
-        return arrived.dropDuplicates(["line_id"]).join(log.rows(without=days).select("line_id"), "line_id", "left_anti")
+        others = sorted({folder for day, (_, folder) in log.days().items() if folder and day not in days})
+        return arrived.dropDuplicates(["line_id"]).join(log.stored(others).select("line_id"), "line_id", "left_anti")
 
-    _merge_arrivals(tables.title_lines(spark, tables_dir).select(*tables.TITLE_COLUMNS), log, derive, stop_after)
-    return log.rows()
+    _merge_arrivals(tables.title_lines(spark, tables_dir).select(*tables.TITLE_COLUMNS), log, derive, stop_after, at_once=None)
+    return log.current()

@@ -20,13 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small file holding ``text``."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
+    """Create a small file holding ``text``; it appears under its name only when it is complete."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_and_path(spark, f"{folder}/_draft-{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, _fs_and_path(spark, path)[1]):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

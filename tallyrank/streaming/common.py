@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.sources.store import CountLog
@@ -39,15 +39,26 @@ def within_lateness(rows: DataFrame, event_col: str) -> DataFrame:
     )
 
 
-def add_to_log(stream: DataFrame, log: CountLog, count: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+def add_to_log(
+    stream: DataFrame, log: CountLog, count: Callable[[DataFrame], DataFrame], checkpoint: str, window_end: Column | None = None
+) -> None:
     """Run ``stream`` over everything available now, adding ``count`` of each micro-batch to ``log``.
 
     The log commits under the micro-batch id and skips ids it already holds,
-    which makes the sink exactly-once across restarts. Nothing is kept between
-    micro-batches, so no row can be too late for the state and no event time can end a window.
+    which makes the sink exactly-once across restarts. ``window_end`` says when the window of a count ends. Windows that
+    no row within the lateness limit can reach any more, going by the latest arrival, are set aside as
+    finished, so the counts that are rewritten cover no more than that limit. An event time far ahead ends no window.
     """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        def finished() -> Column:
+            latest = batch.agg(F.max("ingested_at").cast("string")).first()[0]
+            return window_end < F.lit(latest).cast("timestamp_ntz") - F.expr(LATENESS_LIMIT)
+
+        log.add(batch_id, count(batch), None if window_end is None else finished)
+
     (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: log.add(batch_id, count(batch)))
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -72,15 +72,15 @@ def daily_in_degree_stream(spark: SparkSession, folder: str, work_dir: str, file
 
     lines = within_lateness(read_stream(spark, folder, LINK_STREAM_SCHEMA, files_per_batch), "fetched_at")
     log = CountLog(spark, f"{work_dir}/daily", "day date, page_id bigint")
-    add_to_log(lines, log, count, f"{work_dir}/checkpoint")
+    add_to_log(lines, log, count, f"{work_dir}/checkpoint", F.date_add("day", 1).cast("timestamp_ntz"))
     return log.current()
 
 
 def parsed_ingest_stream(spark: SparkSession, folder: str, work_dir: str, files_per_batch: int = 7) -> DataFrame:
     """Parse arriving crawl lines into a table once per line id; invalid lines go to quarantine.
 
-    A micro-batch keeps the line ids that no earlier committed batch stored
-    (valid or quarantined), writes both outputs under its batch id and commits
+    The stream's state holds the line ids seen so far, valid or not, spread by hash; a micro-batch looks up
+    only its own. It writes both outputs under its batch id and commits
     them; a replayed batch finds its commit and writes nothing.
     """
     parsed = BatchLog(spark, f"{work_dir}/parsed", PARSED_SCHEMA)
@@ -89,19 +89,17 @@ def parsed_ingest_stream(spark: SparkSession, folder: str, work_dir: str, files_
     def sink(batch: DataFrame, batch_id: int) -> None:
         if parsed.is_committed(batch_id):
             return
-        seen = parsed.rows(before=batch_id).select("line_id").unionByName(
-            quarantine.rows(before=batch_id).select("line_id")
-        )
-        fresh = batch.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti").persist()
-        quarantine.append(batch_id, graph.rejected_lines(fresh))
-        parsed.append(batch_id, graph.parse_links(fresh, keep=("line_id", "fetched_at")).select(
+        batch.persist()
+        quarantine.append(batch_id, graph.rejected_lines(batch))
+        parsed.append(batch_id, graph.parse_links(batch, keep=("line_id", "fetched_at")).select(
             "line_id", "page_id", "targets", "fetched_at"
         ))
-        fresh.unpersist()
+        batch.unpersist()
 
     lines = read_stream(spark, folder, LINK_STREAM_SCHEMA, files_per_batch).select("line_id", "line", "fetched_at")
     (
-        lines.writeStream.foreachBatch(sink)
+        lines.dropDuplicates(["line_id"])
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

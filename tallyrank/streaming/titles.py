@@ -64,7 +64,7 @@ def hourly_word_count_stream(
 
     lines = within_lateness(read_stream(spark, folder, TITLE_STREAM_SCHEMA, files_per_batch), "published_at")
     log = CountLog(spark, f"{work_dir}/hourly", "window_start timestamp_ntz, word string")
-    add_to_log(lines, log, count, f"{work_dir}/checkpoint")
+    add_to_log(lines, log, count, f"{work_dir}/checkpoint", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
     return log.current()
 
 
