@@ -47,12 +47,16 @@ def _searcher(k: int):
         exact, low, step = flat("exact").reshape(-1, width), flat("low"), flat("step")
         ids = np.split(flat("ids"), np.cumsum(flat("copies"))[:-1])
         middle = np.frombuffer(shard["cells"][0].as_py(), np.uint8).reshape(-1, width) * step + low + (step - 1) / 2
+        size = np.maximum(np.abs(low.astype(float)), np.abs(low + step * float(CELLS)))
+        if len(queries) and (np.abs(queries).astype(float) @ size).max() >= 2**63:
+            raise ValueError("inner products exceed 64 bits")
+        doubt = (step - 1) / 2 + size * (width + 4) * 2.0**-52  # half a cell, and what doubles round off
         found, scores = [], []
         need = min(k + 1, len(exact))  # one more, as the query itself may be among them
         for at in range(0, len(queries), 256):
             part = queries[at : at + 256].astype(float)
             guess = part @ middle.T
-            slack = np.abs(part) @ ((step - 1) / 2) + 1
+            slack = np.abs(part) @ doubt + 1
             # The best lower bounds of ``need`` vectors set what an upper bound has to reach.
             least = np.partition(guess, len(exact) - need, axis=1)[:, len(exact) - need] - slack
             for row, q in enumerate(queries[at : at + 256].astype(np.int64)):
@@ -78,8 +82,8 @@ def _searcher(k: int):
 def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products of every query.
 
-    Both tables have an ``id`` and a ``vector`` of whole numbers of up to 2^20 in size (see
-    ``vectors.usable``). Equal scores: smaller id first. A query never finds its own id, and only vectors
+    Both tables have an ``id`` and a ``vector`` of whole numbers (see
+    ``vectors.usable``); it is an error when products may exceed 64 bits. Equal scores: smaller id first. A query never finds its own id, and only vectors
     of its own length. Of rows with equal id and vector one counts.
     """
     distinct = distinct_vectors(candidates, k + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.llm.scratch import saved
+from tallyrank.operators.joins import broadcast_if_bounded
 
 
 def usable(rows: DataFrame, id_col: str, vector_col: str, min_norm: bool) -> DataFrame:
@@ -52,7 +53,7 @@ def search_in_blocks(
 
     ``shards`` has one row per shard of candidates (``shard``, ``width``, and what
     ``search`` needs). Queries travel in blocks of a fixed size to every shard that holds vectors of
-    their length, so no task grows with either side. ``search`` gets the ids and vectors of a
+    their length, so no task grows with either side: the list of shards is short and goes to the queries. ``search`` gets the ids and vectors of a
     block and a shard's row, and returns query ids, candidate ids and scores. Ties go to the smaller id.
     """
     blocks = F.floor(F.monotonically_increasing_id() / block)
@@ -72,7 +73,7 @@ def search_in_blocks(
                 query, found, score = search(ids, vectors, {name: part[name] for name in part.schema.names})
                 yield pa.record_batch([pa.array(query), pa.array(found), pa.array(score)], names=["query_id", "vec_id", "score"])
 
-    spread = queries.join(shards.select("shard", "width"), "width").repartition("shard", "block").join(shards.drop("width"), "shard")
+    spread = queries.join(broadcast_if_bounded(shards.select("shard", "width")), "width").repartition("shard", "block").join(shards.drop("width"), "shard")
     found = spread.mapInArrow(run, f"query_id bigint, vec_id bigint, score {score_type}")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

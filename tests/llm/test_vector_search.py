@@ -1,6 +1,7 @@
 """Vector searches against all inner products."""
 
 import numpy as np
+import pytest
 
 from tallyrank.llm.exact_search import largest_products
 from tallyrank.llm.graph_index import build_index, nearest_neighbours
@@ -49,3 +50,18 @@ def test_few_or_no_vectors(spark):
     assert found(nearest_neighbours(three, build_index(three))) == {0: [(1, 0.0)], 1: [(0, 0.0)]}
     assert nearest_neighbours(three, build_index(three.limit(0))).count() == 0
     assert largest_products(three.limit(0), three).count() == 0
+
+
+def test_products_of_large_numbers_are_exact(spark):
+    rng = np.random.default_rng(2)
+    # Vectors that differ by little, so that doubles cannot tell their products apart.
+    vectors = {i: (2**29 + rng.integers(0, 3, 4)).tolist() for i in range(300)}
+    table = spark.createDataFrame(list(vectors.items()), "id bigint, vector array<bigint>").selectExpr("id", "cast(vector as array<double>) as vector")
+    want = {}
+    for q in range(0, 300, 50):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        want[q] = [(i, -s) for s, i in scores[:10]]
+    assert found(largest_products(table.where("id % 50 = 0"), table, 10)) == want
+    huge = spark.createDataFrame([(0, [2.0**40]), (1, [2.0**40])], "id bigint, vector array<double>")
+    with pytest.raises(Exception, match="exceed 64 bits"):
+        largest_products(huge, huge).collect()
