@@ -44,6 +44,21 @@ def test_quantiles_within_rank_error(spark, tables_dir):
         assert sum(v < r.value for v in values) <= (r.q + 0.001) * p
 
 
+def test_most_linked_pages_within_bounds(spark, tables_dir):
+    exact = {r.page_id: r.cnt for r in links.page_in_degree(spark, tables_dir).collect()}
+    total = sum(exact.values())
+    cn = sorted(exact.values(), reverse=True)[9]
+    top = {r.page_id: r.cnt for r in estimates.approx_top_popular_pages(spark, tables_dir).collect()}
+    assert len(top) == 10
+    assert all(page in top for page, c in exact.items() if c > cn + 0.001 * total)
+    assert all(exact[page] >= cn - 0.001 * total and abs(c - exact[page]) <= 0.001 * total for page, c in top.items())
+
+
 def test_sample_scales_counts(spark, tables_dir):
-    rows = estimates.sampled_word_count(spark, tables_dir, p=0.5).collect()
-    assert rows and all(r.cnt >= 2.0 for r in rows)
+    exact = {r.word: r.cnt for r in titles.word_counts(spark, tables_dir, drop_empty=True).collect()}
+    found = {r.word: r.cnt for r in estimates.sampled_word_count(spark, tables_dir, p=0.5).collect()}
+    assert 0 < len(found) < len(exact) and found.keys() <= exact.keys()
+    # The most frequent words stand in hundreds of lines, so half of these tell their counts well.
+    frequent = sorted(exact, key=exact.get, reverse=True)[:20]
+    assert all(abs(found[word] - exact[word]) <= 0.3 * exact[word] for word in frequent)
+    assert abs(sum(found[word] for word in frequent) - sum(exact[word] for word in frequent)) <= 0.1 * sum(exact[word] for word in frequent)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.plans import links, stateful, titles
 from tallyrank.sources import paths, store
-from tests.helpers import title_rows
+from tests.helpers import link_rows, title_rows
 
 
 def _bag(df):
@@ -59,6 +59,15 @@ def test_two_stage_top_reuses_only_committed_counts(spark, small, tmp_path):
     assert paths.read_marker(spark, f"{work}/word_counts/_COMMITTED") == marker
 
 
+def test_two_stage_top_pages_resume_from_saved_counts(spark, tmp_path, make_tables):
+    work = str(tmp_path / "work")
+    first = stateful.top_popular_pages_resume(spark, make_tables("first", link_lines=link_rows(["1: 2 3 3", "2: 3", "4: 2"])), work, n=2)
+    assert {(r.page_id, r.cnt) for r in first.collect()} == {(3, 3), (2, 2)}
+    # The saved counts are used again, whatever the tables hold by now.
+    again = stateful.top_popular_pages_resume(spark, make_tables("second", link_lines=link_rows(["1: 9"])), work, n=1)
+    assert {(r.page_id, r.cnt) for r in again.collect()} == {(3, 3)}
+
+
 def test_round_trips(spark, small, tmp_path):
     assert _bag(stateful.word_counts_round_trip(spark, small, str(tmp_path / "w"))) == _bag(
         titles.title_word_count(spark, small)

@@ -108,3 +108,19 @@ def test_daily_in_degree_ignores_rows_beyond_lateness(spark, tmp_path):
     got = link_streams.daily_in_degree_stream(spark, stream_dir, work, files_per_batch=1)
     d0, d1 = T.date(), (T + day).date()
     assert _bag(got) == collections.Counter(str(r) for r in [(d0, 2, 2), (d0, 3, 1), (d1, 2, 1)])
+
+
+def test_top_words_of_a_stream(spark, tmp_path):
+    stream_dir = str(tmp_path / "in")
+    _deliver(spark, _titles(0, ["red fox", "the red,,blue"]), TITLE_STREAM_SCHEMA, stream_dir, "a")
+    _deliver(spark, _titles(1, ["Red_blue", "ant"]), TITLE_STREAM_SCHEMA, stream_dir, "b")
+    stops = spark.createDataFrame([(1, "the")], "entry_no bigint, word string")
+    got = title_streams.top_words_stream(spark, stream_dir, stops, str(tmp_path / "work"), n=3, files_per_batch=1)
+    assert {(r.word, r.cnt) for r in got.collect()} == {("red", 3), ("blue", 2), ("fox", 1)}  # of equal counts the greater word
+
+
+def test_league_ranks_of_stored_in_degrees(spark):
+    degrees = spark.createDataFrame([(1, 5), (2, 0), (3, 5), (4, 9), (5, 1)], "page_id bigint, cnt bigint")
+    members = spark.createDataFrame([(1,), (2,), (3,), (4,), (4,), (77,)], "page_id bigint")
+    ranks = link_streams.league_ranks_of(degrees, members)
+    assert {tuple(r) for r in ranks.collect()} == {(2, 0), (1, 1), (3, 1), (4, 3)}

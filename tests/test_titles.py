@@ -171,3 +171,12 @@ def test_word_count_rollup(spark, make_tables):
         ("day", "2026-01-05 00:00:00", "end"): 2, ("day", "2026-01-25 00:00:00", "end"): 1, ("day", "2026-03-06 00:00:00", "end"): 1,
         ("month", "2026-01-01 00:00:00", "end"): 3, ("month", "2026-03-01 00:00:00", "end"): 1, ("total", "None", "end"): 4,
     }
+
+
+def test_defective_title_lines_are_set_aside(spark, make_tables, tmp_path):
+    folder = make_tables(title_lines=title_rows(["The Red Fox", None, "", "___", "fox\r"]))
+    titles.validate_and_quarantine(spark, folder, str(tmp_path / "aside"))
+    aside = spark.read.parquet(str(tmp_path / "aside"))
+    assert aside.columns == ["line_id", "issue"]
+    assert sorted(r.line_id for r in aside.select("line_id").distinct().collect()) == [2, 3, 4, 5]
+    assert len({r.issue for r in aside.collect()}) == 4
