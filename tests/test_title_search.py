@@ -78,3 +78,15 @@ def test_misspelt_title_words(spark, make_tables):
     rows = title_rows(["The_Castle of castle"] * 2 + ["old_CASTEL", "castles, of", "castl:", None, ""])
     got = title_search.title_word_corrections(spark, make_tables(title_lines=[*rows, rows[2]], stopwords=["of"]), times=4)
     assert {tuple(r) for r in got.collect()} == {(w, 1, "castle", 4) for w in ("castel", "castles", "castl")}
+
+
+def test_best_matches_over_many_blocks(spark, monkeypatch):
+    """Equal scores are cut by the smaller id, whichever block a text lies in."""
+    monkeypatch.setattr(search, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(search, "PART_SEARCHES", 7)
+    texts = {i: [["a", "b"], ["a"], ["b", "c", "c"], ["d"]][i % 4] for i in range(300)}
+    searches = {i: [["a"], ["a", "b"], ["c", "d"], ["unheard"]][i % 4] for i in range(30)}
+    words = spark.createDataFrame([(i, w) for i, ws in texts.items() for w in ws], "id bigint, word string")
+    asked = spark.createDataFrame([(i, w) for i, ws in searches.items() for w in ws], "search_id bigint, word string")
+    got = {(r.search_id, r.id, round(r.score, 6), r["rank"]) for r in search.best_matches(words, asked, 5).collect()}
+    assert got == matches_directly(texts, searches, 5)
