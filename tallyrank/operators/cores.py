@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.iterative import bucketed_by_source, drop_table
 from tallyrank.sources import paths
 from tallyrank.sources.scratch import saved
 
@@ -15,11 +16,12 @@ def reached(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Pages that ``starts`` (``page_id``) reach along the links, with ``way`` 'out', and those that reach them, with 'in'.
 
     Both searches go on together, one link a round. Each round's pages are written once and only added to the others.
+    The links are stored by their page, so that a round moves only the newest pages and what they link to.
     """
     spark = edges.sparkSession
     root = paths.fresh_dir(spark, "reached")
     either = F.array(F.struct("src", "dst", F.lit("out").alias("way")), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit("in").alias("way")))
-    both = saved(edges.select(F.inline(either)), "links_both_ways")
+    both = bucketed_by_source(edges.select(F.inline(either)), "links_both_ways")
     step = starts.select("page_id", F.explode(F.array(F.lit("out"), F.lit("in"))).alias("way"))
     rounds: list[str] = []
     for i in count():
@@ -28,20 +30,23 @@ def reached(edges: DataFrame, starts: DataFrame) -> DataFrame:
         newest = spark.read.schema(step.schema).parquet(rounds[-1])
         known = spark.read.schema(step.schema).parquet(*rounds)
         if newest.isEmpty():
+            drop_table(known, both.name)
             return known
-        step = newest.withColumnRenamed("page_id", "src").join(both, ["src", "way"]).select(F.col("dst").alias("page_id"), "way").distinct()
+        step = both.fan_out(newest.withColumnRenamed("page_id", "src")).join(both.table, ["src", "salt", "way"]).select(F.col("dst").alias("page_id"), "way").distinct()
         step = step.join(known, ["page_id", "way"], "left_anti")
 
 
-def page_of_largest_core(pages: DataFrame, edges: DataFrame) -> int | None:
-    """A page of the largest set of pages that all reach each other; of equally large sets, the one with the smallest page.
+def largest_core(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """What :func:`reached` finds from a page of the largest set of pages that all reach each other.
+
+    Of equally large sets, it is the one with the smallest page.
 
     The pages that a page reaches and is reached from are its core. Any other core lies wholly among the pages that it only
     reaches, only is reached from, or neither. So each of these parts is searched in the same way, all at once, unless it is
     too small to hold a larger core. Most graphs have one very large core, which the first round finds.
     """
     size, page = 1, pages.agg(F.min("page_id")).first()[0]
-    least = page
+    least, ways_of_all = page, None
     parts, inside = pages.select("page_id", F.lit(0).cast("bigint").alias("part")), edges
     for i in count():
         if i:
@@ -55,22 +60,22 @@ def page_of_largest_core(pages: DataFrame, edges: DataFrame) -> int | None:
         centres = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size"), centre).where(F.col("size") >= max(size, 2))
         centres = saved(centres, "centres_of_parts")
         if centres.isEmpty():
-            return page
-        ways = reached(inside, centres.select(F.col("centre").alias("page_id"))).groupBy("page_id").agg(F.sort_array(F.collect_set("way")).alias("ways"))
+            return reached(edges, pages.where(F.col("page_id") == F.lit(page))) if ways_of_all is None else ways_of_all
+        found = reached(inside, centres.select(F.col("centre").alias("page_id")))
+        ways = found.groupBy("page_id").agg(F.sort_array(F.collect_set("way")).alias("ways"))
         parts = parts.join(centres, "part").join(ways, "page_id", "left").select("page_id", "part", "centre", F.coalesce(F.size("ways"), F.lit(0)).alias("n"), "ways")
         parts = saved(parts, "parts_searched")
         cores = parts.where("n = 2").groupBy("part", "centre").agg(F.count(F.lit(1)).alias("size"), F.min("page_id").alias("least"))
         best = cores.orderBy(F.desc("size"), "least").first()
         if (best["size"], -best["least"]) > (size, -least):
             size, least, page = best["size"], best["least"], best["centre"]
+            ways_of_all = None if i else found  # later rounds search only parts of the graph
         parts = parts.where("n < 2").select("page_id", F.xxhash64("part", "ways").alias("part"))
 
 
 def core_regions(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """``page_id`` and ``region`` of every page: 'core', 'in' (reaches the core), 'out' (the core reaches it) or 'apart'."""
-    edges = saved(edges.where("src <> dst").select("src", "dst").distinct(), "distinct_links")
     pages = saved(pages.select("page_id"), "pages")
-    centre = page_of_largest_core(pages, edges)
-    ways = reached(edges, pages.where(F.col("page_id") == F.lit(centre))).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"), F.min("way").alias("way"))
+    ways = largest_core(pages, edges.where("src <> dst").select("src", "dst")).groupBy("page_id").agg(F.count(F.lit(1)).alias("n"), F.min("way").alias("way"))
     region = F.when(F.col("n") == 2, "core").otherwise(F.coalesce("way", F.lit("apart")))
     return pages.join(ways, "page_id", "left").select("page_id", region.alias("region"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyrank.operators import cores
 from tallyrank.operators.cores import core_regions
 
 
@@ -47,3 +48,12 @@ def test_regions_equal_the_reach_of_each_page(spark, name):
 
 def test_no_pages(spark):
     assert core_regions(spark.createDataFrame([], "page_id bigint"), spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
+
+
+def test_a_graph_with_one_core_is_searched_once(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(cores, "reached", lambda *a, search=cores.reached: searches.append(a) or search(*a))
+    links = [*ring(1, 2, 3, 4), (4, 5)]
+    got = core_regions(spark.createDataFrame([(p,) for p in range(1, 6)], "page_id bigint"), spark.createDataFrame(links, "src bigint, dst bigint"))
+    assert {tuple(r) for r in got.collect()} == {(1, "core"), (2, "core"), (3, "core"), (4, "core"), (5, "out")}
+    assert len(searches) == 1
