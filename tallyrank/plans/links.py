@@ -19,6 +19,7 @@ from tallyrank.operators.joins import broadcast_if_bounded
 from tallyrank.sources import paths, tables, text_files
 
 DEFAULT_LEAGUE = "tiny"
+TEXT_PER_TASK = 4 * 1024 * 1024  # bytes of link lines whose links one task counts by day and page
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,11 +291,16 @@ def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_linked_pages_per_day(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Per UTC crawl day, the ``n`` pages with most target occurrences: ``day``, ``page_id``, ``cnt``, ``rank``."""
+    """Per UTC crawl day, the ``n`` pages with most target occurrences: ``day``, ``page_id``, ``cnt``, ``rank``.
+
+    Most pages have few links a day, so there are nearly as many counts as links. The number
+    of tasks that hold them grows with the length of the lines.
+    """
     lines = _links(spark, tables_dir).where(F.col("fetched_at").isNotNull()).select(
         F.to_date("fetched_at").alias("day"), "line"
     )
-    pairs = graph.link_pairs(lines, keep=("day",))
+    tasks = (lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0) // TEXT_PER_TASK + 1
+    pairs = graph.link_pairs(lines, keep=("day",)).select("day", "target_id").repartition(tasks, "day", "target_id")
     counts = pairs.groupBy("day", F.col("target_id").alias("page_id")).agg(F.count(F.lit(1)).alias("cnt"))
     return ranking.top_n_per_group(counts, ["day"], n, "page_id").select("day", "page_id", "cnt", "rank")
 

@@ -1,5 +1,7 @@
 """Plan shapes: built-in expressions only, take-ordered top-n, broadcast stop list, pruned scans."""
 
+import re
+
 import pytest
 
 from tallyrank.plans import links, titles
@@ -36,3 +38,11 @@ def test_stop_words_are_broadcast(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(links.page_in_degree(spark, small))
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
+
+
+def test_tasks_that_count_links_by_day_grow_with_the_lines(spark, small, monkeypatch):
+    want = links.top_linked_pages_per_day(spark, small).collect()
+    monkeypatch.setattr(links, "TEXT_PER_TASK", 2000)
+    top = links.top_linked_pages_per_day(spark, small)
+    tasks = re.search(r"hashpartitioning\(day#\d+, target_id#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(top))
+    assert int(tasks[1]) > 30 and sorted(top.collect()) == sorted(want)
