@@ -21,20 +21,19 @@ def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.link_lines(spark, tables_dir).where("fetched_at is not null")
 
 
-def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When each link was there: ``page_id``, ``target_id``, ``valid_from``, ``valid_to``, ``crawls``.
+def _crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page_id``, ``fetched_at`` and ``targets`` of every valid line, each target once."""
+    crawls = graph.parse_links(_dated(spark, tables_dir), keep=("fetched_at",))
+    return saved(crawls.select("page_id", "fetched_at", F.array_distinct("targets").alias("targets")), "crawls")
 
-    One row per longest run of successive crawls of a page that hold the target. The link counts as gone
-    from the next crawl on, which is ``valid_to`` (null if there is none). Crawls are
-    numbered over all pages, so that a page that is crawled very often takes many tasks.
-    """
-    crawls = saved(graph.parse_links(_dated(spark, tables_dir), keep=("fetched_at",)), "crawls")
+
+def _history(crawls: DataFrame, held: DataFrame) -> DataFrame:
+    """The history of the links in ``held`` (``page_id``, ``fetched_at``, ``target_id``), as :func:`link_history` has it."""
     times = numbered(crawls.select("page_id", "fetched_at").distinct(), "page_id", "fetched_at")
     following = times.select("page_id", (F.col("place") - 1).alias("place"), F.col("fetched_at").alias("next_at"))
     times = times.join(following, ["page_id", "place"], "left")
-    held = crawls.select("page_id", "fetched_at", F.explode("targets").alias("target_id")).distinct()
     runs = unbroken_runs(
-        held.join(times, ["page_id", "fetched_at"]),
+        held.distinct().join(times, ["page_id", "fetched_at"]),
         ["page_id", "target_id"],
         first={"valid_from": F.col("fetched_at")},
         last={"valid_to": F.col("next_at")},
@@ -42,13 +41,37 @@ def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select("page_id", "target_id", "valid_from", "valid_to", F.col("length").cast("bigint").alias("crawls"))
 
 
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each link was there: ``page_id``, ``target_id``, ``valid_from``, ``valid_to``, ``crawls``.
+
+    One row per longest run of successive crawls of a page that hold the target. The link counts as gone
+    from the next crawl on, which is ``valid_to`` (null if there is none). Crawls are
+    numbered over all pages, so that a page that is crawled very often takes many tasks.
+    """
+    crawls = _crawls(spark, tables_dir)
+    return _history(crawls, crawls.select("page_id", "fetched_at", F.explode("targets").alias("target_id")))
+
+
+def links_both_ways(held: DataFrame) -> DataFrame:
+    """Those rows of ``held`` (``page_id``, ``fetched_at``, ``target_id``) whose target links back in some crawl; no page to itself."""
+    ways = held.where("page_id <> target_id").select(
+        F.least("page_id", "target_id").alias("a"), F.greatest("page_id", "target_id").alias("b"), (F.col("page_id") < F.col("target_id")).alias("up"), "fetched_at"
+    )
+    pair = Window.partitionBy("a", "b")
+    both = ways.withColumn("both", F.min("up").over(pair) != F.max("up").over(pair)).where("both")
+    return both.select(F.when(F.col("up"), F.col("a")).otherwise(F.col("b")).alias("page_id"), "fetched_at", F.when(F.col("up"), F.col("b")).otherwise(F.col("a")).alias("target_id"))
+
+
 def mutual_link_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which two pages linked to each other: ``page_a`` (the smaller id), ``page_b``, ``linked_from``, ``linked_until``.
 
-    The periods of both directions are merged as one sequence of beginnings and ends, so their number, not
-    their length nor the number of overlaps, decides the work. ``linked_until`` is null while both links hold.
+    Most links are never returned, so only those that are get a history. The periods of both directions are
+    merged as one sequence of beginnings and ends, so their number, not their length nor the
+    number of overlaps, decides the work. ``linked_until`` is null while both links hold.
     """
-    runs = link_history(spark, tables_dir).where("page_id <> target_id")
+    crawls = _crawls(spark, tables_dir)
+    held = links_both_ways(crawls.select("page_id", "fetched_at", F.explode("targets").alias("target_id")))
+    runs = _history(crawls, saved(held, "links_both_ways"))
     changes = runs.select(
         F.least("page_id", "target_id").alias("page_a"),
         F.greatest("page_id", "target_id").alias("page_b"),

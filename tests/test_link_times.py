@@ -76,3 +76,9 @@ def test_empty_tables(spark, make_tables):
     folder = make_tables()
     for job in (link_times.link_history, link_times.mutual_link_periods, link_times.league_rank_history):
         assert job(spark, folder).count() == 0
+
+
+def test_only_returned_links_count_as_mutual(spark):
+    held = [(1, at(0), 2), (1, at(3), 2), (2, at(1), 1), (1, at(0), 3), (3, at(0), 3), (4, at(0), 3), (4, at(1), 3)]
+    got = link_times.links_both_ways(spark.createDataFrame(held, "page_id bigint, fetched_at timestamp_ntz, target_id bigint"))
+    assert sorted(map(tuple, got.collect())) == held[:3]
