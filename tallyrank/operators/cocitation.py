@@ -1,82 +1,132 @@
 """Pairs of pages that several sources cite together.
 
-Most pairs come from a few sources with very long lists, and most of those
-occur nowhere else. A pair needs two sources, so it is found in one of two ways:
+A list of pages has about half the square of its length in pairs, and most of these occur in no other
+list. So pairs are counted where they are formed, and only those found twice leave their task.
 
-* Some short list holds both pages. Short lists give all their pairs.
-* Only long lists hold both. Then each of the two pages stands in two long lists at least, and
-  long lists give only the pairs of such pages.
-
-What is missing is a pair of a short list that also stands in a long one, of which one page is in no other long
-list. For these the long list is looked up.
+For that, pages are dealt into groups, and each two groups have a task, which gets from every list what it holds of
+both. A list goes out once for each group at most, whatever its length. Of a page that a great share of all
+sources cite, a task only gets the citations that stand beside pages of its other group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.joins import join_per_key
 from tallyrank.sources.scratch import saved
 
-LONG = 200  # pages in a list from which on it counts as long
-CHUNK = 256  # pages of a long list whose pairs one task forms at a time
+GROUP = 1 << 23  # citations of the pages of one group, about; two groups fit into a task's memory
+LEAST_GROUPS = 5  # so that small inputs keep several tasks busy
+LONG = 1 << 20  # pages beside one page, repeats included, above which they are counted in an array instead of sorted
+CHUNK = 1 << 22  # pairs formed at a time; more than LONG
+
+PIECES = "i int, j int, a array<bigint>, a_sizes array<int>, b array<bigint>, b_sizes array<int>"
 
 
-def _pairs(lists: DataFrame) -> DataFrame:
-    """All pairs (``a`` before ``b``) of the entries of each array ``pages``, as structs."""
-    after = F.col("start") + F.col("at") + 1
-    entries = lists.select("pages", "start", F.posexplode(F.slice("pages", F.col("start") + 1, CHUNK)).alias("at", "a"))
-    return entries.select("a", F.explode(F.slice("pages", after + 1, F.greatest(F.size("pages") - after, F.lit(0)))).alias("b"))
+def _deal(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each two groups ``i`` <= ``j``: the pages ``a`` and ``b`` that lists with both have of them, and how many each list has.
+
+    For a group with itself ``b`` is empty, and ``a`` has the lists with two of its pages or more.
+    """
+    pages_type, sizes_type = pa.list_(pa.int64()), pa.list_(pa.int32())
+    types = [pa.int32(), pa.int32(), pages_type, sizes_type, pages_type, sizes_type]
+    schema = pa.schema(list(zip(("i", "j", "a", "a_sizes", "b", "b_sizes"), types)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            pages = lists.flatten().to_numpy(zero_copy_only=False)
+            at = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            group = (pages.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+            held, rows = [], []
+            for g in range(groups):
+                own = group == g
+                held.append((pages[own], at[own], np.bincount(at[own], minlength=len(lists)).astype(np.int32)))
+            for i, (a, a_at, a_sizes) in enumerate(held):
+                if (both := a_sizes > 1).any():
+                    rows.append((i, i, a[both[a_at]], a_sizes[both], a[:0], a_sizes[:0]))
+                for j, (b, b_at, b_sizes) in enumerate(held[i + 1 :], i + 1):
+                    if (both := (a_sizes > 0) & (b_sizes > 0)).any():
+                        rows.append((i, j, a[both[a_at]], a_sizes[both], b[both[b_at]], b_sizes[both]))
+            columns = zip(*rows) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(list(x), t) for x, t in zip(columns, types)], schema=schema)
+
+    return deal
+
+
+def _places(lists: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all pages of the given lists, one list after the other."""
+    n = sizes[lists]
+    ends = np.cumsum(n)
+    return np.repeat(starts[lists] - ends + n, n) + np.arange(ends[-1])
+
+
+def _count(pieces: pa.Table) -> pa.Table:
+    """The pairs of two groups that several lists hold: ``a`` < ``b`` and ``together``."""
+    columns = (pa.concat_arrays(pieces[x].chunks) for x in ("a", "a_sizes", "b", "b_sizes"))
+    a, a_sizes, b, b_sizes = (x.flatten().to_numpy(zero_copy_only=False) for x in columns)
+    itself = not len(b)
+    if itself:
+        b, b_sizes = a, a_sizes
+    sizes = b_sizes.astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    others, b = np.unique(b, return_inverse=True)
+    pages, a = np.unique(a, return_inverse=True)
+    order = np.argsort(a, kind="stable")
+    lists, a = np.repeat(np.arange(len(a_sizes)), a_sizes)[order], a[order]  # the lists that cite each page, page by page
+    firsts = np.searchsorted(a, np.arange(len(pages) + 1))
+    long = np.add.reduceat(sizes[lists], firsts[:-1]) > LONG
+    found = [(np.zeros(0, np.int64),) * 3]
+
+    for page in np.flatnonzero(long):
+        own = lists[firsts[page] : firsts[page + 1]]
+        together = np.zeros(len(others), np.int64)
+        for part in np.split(own, np.flatnonzero(np.diff(np.cumsum(sizes[own]) // CHUNK)) + 1):
+            together += np.bincount(b[_places(part, starts, sizes)], minlength=len(others))
+        if itself:
+            together[: page + 1] = 0
+        several = np.flatnonzero(together > 1)
+        found.append((np.full(len(several), page), several, together[several]))
+
+    short = ~long[a]
+    a, lists = a[short], lists[short]
+    ends, first = np.cumsum(sizes[lists]), 0
+    while first < len(a):
+        last = np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK, "right")
+        last = np.searchsorted(a, a[last]) if last < len(a) else last  # all lists of a page are counted at once
+        part = lists[first:last]
+        pairs = np.repeat(a[first:last] * len(others), sizes[part]) + b[_places(part, starts, sizes)]
+        if itself:
+            pairs = pairs[pairs // len(others) < pairs % len(others)]
+        pairs.sort()
+        new = np.flatnonzero(np.diff(pairs, prepend=-1))
+        together = np.diff(new, append=len(pairs))
+        several = together > 1
+        found.append((*np.divmod(pairs[new[several]], len(others)), together[several]))
+        first = last
+
+    a, b, together = map(np.concatenate, zip(*found))
+    a, b = pages[a], others[b]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "together": together})
 
 
 def cited_together(lists: DataFrame) -> DataFrame:
     """``a``, ``b`` (``a`` < ``b``), ``cited_a``, ``cited_b`` and ``together`` of each pair with two common sources or more.
 
     ``lists`` has one row per ``source`` with the array ``pages``, each page once. ``cited_a`` and ``cited_b`` are the
-    numbers of lists with the page, ``together`` of those with both. A page that a great share of all
-    sources cite is never the only key of a shuffle.
+    numbers of lists with the page, ``together`` of those with both.
     """
-    lists = saved(lists.select("source", "pages", (F.size("pages") > LONG).alias("long")), "page_lists")
-    cited = lists.select("source", "long", F.explode("pages").alias("page"))
-    pages = cited.groupBy("page").agg(
-        F.count(F.lit(1)).alias("cited"),
-        F.count_if("long").alias("in_long"),
-        F.min(F.when(F.col("long"), F.col("source"))).alias("one_long"),
-    )
-    pages = saved(pages.where("cited > 1"), "cited_pages")
-    entry = F.struct("page", "cited", "in_long", "one_long")
-    known = join_per_key(cited, pages, "page", "cited").where("not long or in_long > 1")
-    known = known.groupBy("source", "long").agg(F.sort_array(F.collect_list(entry)).alias("pages")).where("size(pages) > 1")
-    known = saved(known, "known_pages")
-    chunks = F.explode(F.sequence(F.lit(0), F.size("pages") - 1, F.lit(CHUNK))).alias("start")
-    columns = [F.col("a.page").alias("a"), F.col("b.page").alias("b"), F.col("a.cited").alias("cited_a"), F.col("b.cited").alias("cited_b")]
-
-    # Few rows give very many pairs here, so their number of tasks is set, not left to their size.
-    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    far = known.where("long").select("source", "pages", chunks).repartition(tasks, "source", "start")
-    far = _pairs(far).select(*columns).groupBy("a", "b").agg(*map(_same, ("cited_a", "cited_b")), F.count(F.lit(1)).alias("together"))
-
-    # The one long list of either page, and the page to look up in it.
-    a_alone, b_alone = F.col("a.in_long") == 1, F.col("b.in_long") == 1
-    where = F.when(a_alone, F.col("a.one_long")).when(b_alone, F.col("b.one_long"))
-    what = F.when(a_alone, F.col("b.page")).when(b_alone, F.col("a.page"))
-    looked_up = (F.col("a.in_long") > 0) & (F.col("b.in_long") > 0)
-    near = _pairs(known.where("not long").select("pages", F.lit(0).alias("start")))
-    near = near.select(
-        *columns, F.when(looked_up, where).alias("source"), F.when(looked_up, what).alias("page"),
-        ((F.col("a.in_long") > 1) & (F.col("b.in_long") > 1)).alias("in_far"),
-    )
-    near = near.groupBy("a", "b").agg(
-        *map(_same, ("cited_a", "cited_b", "source", "page", "in_far")), F.count(F.lit(1)).alias("together")
-    ).where("together > 1 or source is not null or in_far")
-    entries = cited.where("long").select("source", "page", F.lit(1).alias("hit"))
-    near = near.join(entries, ["source", "page"], "left").withColumn("together", F.col("together") + F.coalesce("hit", F.lit(0)))
-    both = near.select(*far.columns).unionByName(far)
-    both = both.groupBy("a", "b").agg(*map(_same, ("cited_a", "cited_b")), F.sum("together").alias("together"))
-    return both.where("together > 1")
-
-
-def _same(column: str):
-    """A column that all rows of a group agree in."""
-    return F.max(column).alias(column)
+    lists = saved(lists.select("pages").where("size(pages) > 0"), "page_lists")
+    citations = lists.agg(F.sum(F.size("pages"))).first()[0] or 0
+    groups = max(LEAST_GROUPS, -(-citations // GROUP))
+    # Little data gives very many pairs here, so the number of tasks is set, not left to their size.
+    pieces = lists.where("size(pages) > 1").mapInArrow(_deal(groups), PIECES).repartition(groups * (groups + 1), "i", "j")
+    pairs = pieces.groupBy("i", "j").applyInArrow(_count, "a bigint, b bigint, together bigint")
+    cited = lists.select(F.explode("pages").alias("page")).groupBy("page").agg(F.count(F.lit(1)).alias("cited"))
+    for side in "ab":
+        pairs = pairs.join(cited.select(F.col("page").alias(side), F.col("cited").alias(f"cited_{side}")), side)
+    return pairs.select("a", "b", "cited_a", "cited_b", "together")

@@ -37,6 +37,27 @@ def test_pairs_whatever_counts_as_long(spark, monkeypatch, long, chunk):
     }
 
 
+def _shuffled(node):
+    """Rows written by the shuffles of an executed plan."""
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = node.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(_shuffled(children.apply(k)) for k in range(children.size()))
+
+
+def test_pairs_of_one_source_are_not_shuffled(spark):
+    n = 60  # the rows and columns of a square of pages: each page is in two lists, and no two lists share two pages
+    lists = [list(range(k * n, k * n + n)) for k in range(n)] + [list(range(k, n * n, n)) for k in range(n)]
+    lists.append([0, 1])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = cocitation.cited_together(spark.createDataFrame(list(enumerate(lists)), "source bigint, pages array<bigint>"))
+        assert [tuple(r) for r in pairs.collect()] == [(0, 1, 3, 3, 2)]
+        assert _shuffled(pairs._jdf.queryExecution().executedPlan()) < n * n * (n - 1) / 5
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_phrases_by_hand(spark, make_tables):
     lines = ["New_York", "new york", "NEW,_york_of York", "York", "old of york", "old tower", None, "_", "the"]
     rows = title_rows(lines)
